@@ -10,6 +10,7 @@ before the shuffle, so a key holding a large share of rows is reduced map-side.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
@@ -69,7 +70,7 @@ class MergeTarget:
 
     def merged_loads(self) -> DataFrame | None:
         log = self._log()
-        return None if log is None else log.select(self.load_col).distinct()
+        return None if log is None else log.select(self.load_col).filter(F.col(self.load_col).isNotNull()).distinct()
 
     def current(self) -> DataFrame | None:
         log = self._log()
@@ -80,25 +81,43 @@ class MergeTarget:
             return None
         return self.spark.read.parquet(f"{self.dir}/versions/{last[0]['_version']}")
 
-    def merge(self, rows: DataFrame) -> DataFrame | None:
-        """Merge every load in ``rows`` not merged before; return the new target."""
-        done = self.merged_loads()
-        pending = rows if done is None else rows.join(done, self.load_col, "left_anti")
-        loads = [r[0] for r in pending.select(self.load_col).distinct().collect()]
-        if not loads:
-            return self.current()
+    def _batches(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.dir}/batches")
+        except Exception:
+            return None
+
+    def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch; a batch id merged before is skipped."""
+        done = self._batches()
+        if done is not None and done.filter(F.col("batch_id") == batch_id).limit(1).collect():
+            return
+        self._write_version(rows, [])
+        self.spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(
+            f"{self.dir}/batches")
+
+    def _write_version(self, incoming_rows: DataFrame, loads: list) -> None:
         keep = [self.key] + [c for c in self.data_cols if c != self.key] + [self.date_col, self.load_col, "_source_file"]
-        incoming = pending.select(*[_q(c) for c in keep])
+        incoming = incoming_rows.select(*[_q(c) for c in keep])
         cur = self.current()
         union = incoming if cur is None else cur.select(*[_q(c) for c in keep]).unionByName(incoming)
         winners = pick_latest(union, self.key, self.data_cols, self.date_col)
         version = uuid.uuid4().hex
         winners.write.mode("errorifexists").parquet(f"{self.dir}/versions/{version}")
-        import datetime as _dt
         stamp = _dt.datetime.now(_dt.timezone.utc)
+        marks = loads or [None]
         log_rows = self.spark.createDataFrame(
-            [(d, version, stamp) for d in loads], f"{self.load_col} date, _version string, _merged_at timestamp")
+            [(d, version, stamp) for d in marks], f"{self.load_col} date, _version string, _merged_at timestamp")
         log_rows.write.mode("append").parquet(f"{self.dir}/log")
+
+    def merge(self, rows: DataFrame) -> DataFrame | None:
+        """Merge every load in ``rows`` not merged before; return the new target."""
+        done = self.merged_loads()
+        pending = rows if done is None else rows.join(done, self.load_col, "left_anti")
+        loads = [r[0] for r in pending.select(self.load_col).distinct().collect()]
+        if not loads:
+            return self.current()
+        self._write_version(pending, loads)
         return self.current()
 
 
