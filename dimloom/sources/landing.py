@@ -201,8 +201,10 @@ def header_names(files_with_records: DataFrame, width: int) -> Column:
 def data_records(files_with_records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per data record: the kept file columns, ``_record_no`` (1-based after the
     header) and ``_record``.  Empty lines are skipped; repeated lines are kept."""
+    # The outer form keeps Spark from inferring a filter on the array, which would
+    # evaluate the record split a second time.
     return (
-        files_with_records.select(*keep, F.posexplode("_records").alias("_record_no", "_record"))
+        files_with_records.select(*keep, F.posexplode_outer("_records").alias("_record_no", "_record"))
         .filter((F.col("_record_no") > 0) & (F.col("_record") != ""))
     )
 
