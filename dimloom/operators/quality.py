@@ -160,7 +160,7 @@ def survivors(valid: DataFrame, table: S.TableSpec, order: Sequence[Column] | No
 def duplicates(valid: DataFrame, kept: DataFrame) -> DataFrame:
     """Valid rows that are not their key's survivor (anti-join on row identity)."""
     ids = kept.select(*ROW_ID_COLUMNS)
-    return valid.join(ids, on=list(ROW_ID_COLUMNS), how="left_anti")
+    return valid.join(ids, on=list(ROW_ID_COLUMNS), how="left_anti").select(*[_q(c) for c in valid.columns])
 
 
 def tag_bad_records(bad: DataFrame, table_name: str, run: S.RunContext) -> DataFrame:

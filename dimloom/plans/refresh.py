@@ -19,7 +19,7 @@ from dimloom import spec as S
 from dimloom.plans import landing as PL
 from dimloom.plans import silver as PS
 from dimloom.sources import landing as L
-from dimloom.sources.tables import with_row_id
+from dimloom.sources.tables import with_scan_row_id
 
 
 def refresh(landing: DataFrame, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS, run: S.RunContext | None = None,
@@ -31,8 +31,7 @@ def refresh(landing: DataFrame, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS,
     parts = []
     for t in tables:
         stored = PL.write_bronze(L.parse_folder(landing, t, run, folders), t, bronze_db)
-        bronze = with_row_id(spark.read.parquet(*stored.inputFiles())) if stored.inputFiles() else with_row_id(stored)
-        parts.append(PS.classify(bronze, t))
+        parts.append(PS.classify(with_scan_row_id(stored), t))
     counts = []
     for c in parts:
         silver = PS.write_silver(c, run, silver_db)

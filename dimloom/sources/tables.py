@@ -24,31 +24,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_scan_row_id(df: DataFrame) -> DataFrame:
+    """Append ``_row_file`` and ``_row_index`` to a direct file scan: the file path and
+    the row's position in that file.  The identity is unique and repeatable, so a
+    recomputed task after an executor loss sees the same ids."""
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_row_file"),
+        F.col("_metadata.row_index").alias("_row_index"),
+    )
+
+
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Append ``_row_file`` and ``_row_index``, a unique and repeatable row identity.
-
-    ``df`` should be a direct file scan; then the identity is the file path and the
-    row's position in it.  For any other frame the rows are first written to the
-    checkpoint folder, which fixes their partitioning, and numbered there."""
-    try:
-        return df.select(
-            "*",
-            F.col("_metadata.file_path").alias("_row_file"),
-            F.col("_metadata.row_index").alias("_row_index"),
-        )
-    except Exception:
-        ensure_rdd_checkpoint_dir(df.sparkSession)
-        fixed = df.checkpoint(eager=True)
-        return fixed.select(
-            "*",
-            F.lit("").alias("_row_file"),
-            F.monotonically_increasing_id().alias("_row_index"),
-        )
+    """Append a unique, repeatable row identity to any frame.
+
+    The rows are first checkpointed to the session's checkpoint folder, which fixes
+    their partitioning, and then numbered per partition."""
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return fixed.select(
+        "*",
+        F.lit("").alias("_row_file"),
+        F.monotonically_increasing_id().alias("_row_index"),
+    )
 
 
 def read_bronze(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A bronze table with its row identity."""
-    return with_row_id(read_table(spark, data_dir, name))
+    return with_scan_row_id(read_table(spark, data_dir, name))
 
 
 def table_scan(spark: SparkSession, name: str, catalog: str | None = None, database: str | None = None) -> DataFrame:
