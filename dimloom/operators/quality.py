@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom import spec as S
-from dimloom.functions.casts import apply_cast_rules
+from dimloom.functions.casts import cast_by_rule
 from dimloom.functions.names import check_unique, standard_column_name
 from dimloom.functions.text import is_blank
 
@@ -72,11 +72,12 @@ def drop_system_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.drop(*[c for c in df.columns if is_system_column(c) and c not in keep])
 
 
-def resolve_required(df: DataFrame, required: Sequence[str], on_missing: str = "raise") -> list[str]:
-    absent = [c for c in required if c not in df.columns]
+def resolve_required(columns: Sequence[str], required: Sequence[str], on_missing: str = "raise") -> list[str]:
+    """Required columns present in ``columns``; an absent one raises unless ``on_missing='ignore'``."""
+    absent = [c for c in required if c not in columns]
     if absent and on_missing == "raise":
-        raise ValueError(f"required columns {absent} are not in the table (columns: {df.columns})")
-    return [c for c in required if c in df.columns]
+        raise ValueError(f"required columns {absent} are not in the table (columns: {list(columns)})")
+    return [c for c in required if c in columns]
 
 
 def missing_required_expr(required: Sequence[str]) -> Column:
@@ -96,53 +97,57 @@ def required_predicate(required: Sequence[str]) -> Column:
 
 def split_required(df: DataFrame, required: Sequence[str], on_missing: str = "raise"):
     """(valid, invalid): rows passing and failing the required check."""
-    req = resolve_required(df, required, on_missing)
+    req = resolve_required(df.columns, required, on_missing)
     p = required_predicate(req)
     return df.filter(p), df.filter(~p)
 
 
-def conform_columns(df: DataFrame, table: S.TableSpec) -> DataFrame:
-    """Declared columns first, in spec order (absent ones as null text), then any others."""
-    present = data_columns(df)
-    ordered = [c for c in table.columns]
-    extra = [c for c in present if c not in ordered]
-    cols = []
-    for c in ordered:
-        cols.append(_q(c) if c in present else F.lit(None).cast("string").alias(c))
-    cols += [_q(c) for c in extra]
-    cols += [_q(c) for c in df.columns if is_system_column(c)]
-    return df.select(*cols)
-
-
 def prepare(bronze: DataFrame, table: S.TableSpec, on_missing: str = "raise") -> DataFrame:
     """Rename, trim and cast a bronze table, then mark the required columns each row fails.
 
     Adds ``_missing_required_cols`` ('' for a valid row) and ``_valid``.  Step
     order matters: trimming precedes the checks, so '  ' is blank, and casting
-    precedes them, so a value that does not cast counts as missing."""
-    df = standardize_columns(bronze)
-    df = trim_strings(df)
-    df = apply_cast_rules(df, table.casts)
-    df = conform_columns(df, table)
-    req = resolve_required(df, table.required, on_missing)
-    missing = missing_required_expr(req)
-    return df.withColumn(MISSING, missing).withColumn(VALID, F.col(MISSING) == F.lit(""))
+    precedes them, so a value that does not cast counts as missing.  Declared
+    columns come first in spec order (absent ones as null text), then any others,
+    then the system columns.  The whole preparation is one projection."""
+    fields = bronze.schema.fields
+    data = [f for f in fields if not is_system_column(f.name)]
+    mapping = {f.name: standard_column_name(f.name) for f in data}
+    check_unique(mapping)
+    exprs: dict[str, Column] = {}
+    for f in data:
+        c = _q(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.trim(c)
+        std = mapping[f.name]
+        if std in table.casts:
+            c = cast_by_rule(c, table.casts[std], f.dataType)
+        exprs[std] = c
+    ordered = list(table.columns) + [n for n in exprs if n not in table.columns]
+    req = resolve_required(ordered, table.required, on_missing)
+    cols = [(exprs[n] if n in exprs else F.lit(None).cast("string")).alias(n) for n in ordered]
+    cols += [_q(f.name) for f in fields if is_system_column(f.name)]
+    return bronze.select(*cols).withColumns({
+        MISSING: missing_required_expr(req),
+        VALID: required_predicate(req),
+    })
 
 
-def survivor_order(df: DataFrame, table: S.TableSpec) -> list[Column]:
+def survivor_order(columns: Sequence[str], table: S.TableSpec) -> list[Column]:
     """Total order that picks a key's survivor.
 
     The caller's ``order_by`` first, then the least ``_source_file``, then the least
     other data columns in declared order (nulls first), then the earliest load and
     ingestion, then the physical row identity, which makes the order total."""
+    present = list(columns)
     cols: list[str] = list(table.order_by)
-    if "_source_file" in df.columns and "_source_file" not in cols:
+    if "_source_file" in present and "_source_file" not in cols:
         cols.append("_source_file")
-    for c in data_columns(df):
-        if c not in table.keys and c not in cols:
+    for c in present:
+        if not is_system_column(c) and c not in table.keys and c not in cols:
             cols.append(c)
     for c in ("_load_date", "_ingestion_time") + ROW_ID_COLUMNS:
-        if c in df.columns and c not in cols:
+        if c in present and c not in cols:
             cols.append(c)
     return [_q(c).asc_nulls_first() for c in cols]
 
@@ -151,8 +156,9 @@ def survivors(valid: DataFrame, table: S.TableSpec, order: Sequence[Column] | No
     """One row per business key: the least row by ``survivor_order``.
 
     With no key, every distinct combination of data columns is a key."""
-    keys = list(table.keys) or data_columns(valid)
-    order = list(order) if order is not None else survivor_order(valid, table)
+    columns = valid.columns
+    keys = list(table.keys) or [c for c in columns if not is_system_column(c)]
+    order = list(order) if order is not None else survivor_order(columns, table)
     w = Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order)
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 

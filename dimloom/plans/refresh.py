@@ -10,6 +10,7 @@ replaced in full, so a rerun after a stop rebuilds the same contents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,25 @@ def refresh(landing: DataFrame, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS,
     run = run or S.RunContext.create()
     folders = [t.folder for t in tables]
     spark = landing.sparkSession
-    parts = []
-    for t in tables:
-        stored = PL.write_bronze(L.parse_folder(landing, t, run, folders), t, bronze_db)
-        parts.append(PS.classify(with_scan_row_id(stored), t))
+    layouts = L.header_layouts(L.with_delimiter(L.loadable_files(landing, folders)))
+    explicit = [t for t in tables if t.delimiter]
+    if explicit:
+        layouts = [x for x in layouts if x[0] not in {t.folder for t in explicit}]
+        for t in explicit:
+            files = L.with_delimiter(L.loadable_files(landing.filter(F.col("folder") == t.folder), folders),
+                                     override=t.delimiter)
+            layouts += L.header_layouts(files)
+
+    def load(t: S.TableSpec) -> PS.Classified:
+        stored = PL.write_bronze(L.parse_folder(landing, t, run, folders, layouts=layouts), t, bronze_db)
+        return PS.classify(with_scan_row_id(stored), t)
+
+    # The tables are independent: their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        parts = list(pool.map(load, tables))
+        silvers = list(pool.map(lambda c: PS.write_silver(c, run, silver_db), parts))
     counts = []
-    for c in parts:
-        silver = PS.write_silver(c, run, silver_db)
+    for c, silver in zip(parts, silvers):
         counts.append(c.prepared.groupBy(F.lit(c.table.name).alias("table_name")).agg(
             F.count(F.lit(1)).alias("bronze_rows")).join(
             silver.groupBy(F.lit(c.table.name).alias("table_name")).agg(F.count(F.lit(1)).alias("silver_rows")),

@@ -33,6 +33,7 @@ class Classified:
 
     table: S.TableSpec
     prepared: DataFrame
+    _kept: DataFrame | None = None
 
     @property
     def valid(self) -> DataFrame:
@@ -43,7 +44,9 @@ class Classified:
         return self.prepared.filter(~F.col(Q.VALID))
 
     def survivors(self) -> DataFrame:
-        return Q.survivors(self.valid, self.table)
+        if self._kept is None:
+            self._kept = Q.survivors(self.valid, self.table)
+        return self._kept
 
     def duplicates(self) -> DataFrame:
         return Q.duplicates(self.valid, self.survivors())

@@ -222,6 +222,7 @@ def parse_folder(
     run: S.RunContext,
     folders: Sequence[str] | None = None,
     strict: bool = True,
+    layouts: list[tuple[str, str, str]] | None = None,
 ) -> DataFrame:
     """Bronze rows of one dimension folder: every record of every loadable file.
 
@@ -230,15 +231,21 @@ def parse_folder(
     file.  Declared columns come first, in spec order, then any others.  All values
     stay text.  With ``strict``, files of the folder must carry the same set of
     header names.  A folder with no loadable file gives zero rows with the declared
-    columns as declared; a folder absent from the landing area is an error."""
+    columns as declared; a folder absent from the landing area is an error.
+
+    ``layouts`` may pass the folder's header layouts found beforehand (see
+    ``header_layouts``), so that one pass over the landing area serves all folders."""
     folders = list(folders) if folders is not None else [table.folder]
     spark = landing.sparkSession
     in_folder = landing.filter(F.col("folder") == table.folder)
-    if not in_folder.select("path").limit(1).collect():
-        raise FileNotFoundError(f"landing folder {table.folder!r} does not exist")
     files = loadable_files(in_folder, folders)
     files = with_delimiter(files, override=table.delimiter)
-    layouts = header_layouts(files)
+    if layouts is None:
+        layouts = header_layouts(files)
+    else:
+        layouts = [x for x in layouts if x[0] == table.folder]
+    if not layouts and not in_folder.select("path").limit(1).collect():
+        raise FileNotFoundError(f"landing folder {table.folder!r} does not exist")
 
     declared = list(table.bronze_columns)
     if not layouts:
