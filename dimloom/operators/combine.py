@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NUMERIC_RANK = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
@@ -42,13 +41,17 @@ def aligned_types(frames: Sequence[DataFrame]) -> dict[str, T.DataType]:
     return out
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _align(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    cols = []
+    exprs = []
     for f in df.schema.fields:
         t = types[f.name]
-        c = F.col(f"`{f.name}`")
-        cols.append(c if f.dataType == t else c.cast(t).alias(f.name))
-    return df.select(*cols)
+        exprs.append(_ident(f.name) if f.dataType == t
+                     else f"CAST({_ident(f.name)} AS {t.simpleString()}) AS {_ident(f.name)}")
+    return df.selectExpr(*exprs)
 
 
 def union_strict(frames: Sequence[DataFrame]) -> DataFrame:
@@ -78,10 +81,15 @@ def union_lenient(frames: Sequence[DataFrame], column_order: Sequence[str] | Non
     order = list(column_order) if column_order is not None else list(types)
     filled = []
     for df in frames:
-        present = set(df.columns)
-        cols = [
-            (F.col(f"`{c}`").cast(types[c]) if c in present else F.lit(None).cast(types[c])).alias(c)
-            for c in order
-        ]
-        filled.append(df.select(*cols))
+        fields = {f.name: f.dataType for f in df.schema.fields}
+        exprs = []
+        for c in order:
+            t = types[c]
+            if c not in fields:
+                exprs.append(f"CAST(NULL AS {t.simpleString()}) AS {_ident(c)}")
+            elif fields[c] == t:
+                exprs.append(_ident(c))
+            else:
+                exprs.append(f"CAST({_ident(c)} AS {t.simpleString()}) AS {_ident(c)}")
+        filled.append(df.selectExpr(*exprs))
     return reduce(lambda a, b: a.unionByName(b), filled)

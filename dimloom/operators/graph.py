@@ -8,12 +8,16 @@
 * ``connected_components`` propagates the least member label through link groups
   (a bipartite member/group graph) until no label changes.
 
-Each round is checkpointed under the session's checkpoint folder, which cuts the
-lineage and keeps a lost executor from replaying every earlier round.
+Rounds are checkpointed under the session's checkpoint folder, which cuts the
+lineage: a lost executor replays at most one stretch of rounds.  Walks whose round
+reads the previous round twice are checkpointed every round; label propagation,
+which reads it once, is persisted and checkpointed every ``CHECKPOINT_EVERY``
+rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +28,45 @@ DANGLING = "dangling"
 CYCLE = "cycle"
 
 
+CHECKPOINT_EVERY = 4
+
+
 def _cut(df: DataFrame) -> DataFrame:
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+class _Rounds:
+    """Keeps the current round persisted and checkpoints every few rounds.
+
+    ``every=1`` checkpoints each round; that is needed when a round reads the
+    previous round twice (a self-join), since a persisted frame still carries its
+    whole logical plan and the plan would double each round."""
+
+    def __init__(self, every: int = CHECKPOINT_EVERY):
+        self.every = every
+        self.n = 0
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize this round, then release rounds no later round reads."""
+        self.n += 1
+        if self.n % self.every == 0:
+            out = _cut(df)
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            out.count()
+        self.held.append(out)
+        while len(self.held) > 3:
+            self.held.pop(0).unpersist()
+        return out
+
+    def release(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held = []
+
+
 def walk_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
     """For each node: the node without parent its chain reaches, the steps, and a status.
 
@@ -48,25 +86,30 @@ def walk_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent") -
         .when(F.col("_is_node").isNull(), F.lit(DANGLING))
         .alias("term"),
     )
-    state = _cut(state)
+    rounds = _Rounds(every=1)
+    state = rounds.keep(state)
     total = state.count()
     while True:
-        active = state.filter(F.col("term").isNull() & (F.col("dist") < total))
-        if active.isEmpty():
+        active = F.col("term").isNull() & (F.col("dist") < total)
+        if state.filter(active).isEmpty():
             break
-        done = state.filter(F.col("term").isNotNull() | (F.col("dist") >= total))
         jump = state.select(
             F.col("node").alias("_j_node"), F.col("reach").alias("_j_reach"),
             F.col("dist").alias("_j_dist"), F.col("term").alias("_j_term"),
         )
-        moved = active.join(jump, active["reach"] == jump["_j_node"]).select(
+        # One left join per round: rows still walking take their target's jump,
+        # finished rows pass through unchanged.
+        joined = state.join(jump, (state["reach"] == jump["_j_node"]) & active, "left")
+        moved = F.col("_j_node").isNotNull()
+        state = rounds.keep(joined.select(
             "node",
-            F.col("_j_reach").alias("reach"),
-            (F.col("dist") + F.col("_j_dist")).alias("dist"),
-            F.col("_j_term").alias("term"),
-        )
-        state = _cut(done.unionByName(moved))
-    return state.select(
+            F.when(moved, F.col("_j_reach")).otherwise(F.col("reach")).alias("reach"),
+            F.when(moved, F.col("dist") + F.col("_j_dist")).otherwise(F.col("dist")).alias("dist"),
+            F.when(moved, F.col("_j_term")).otherwise(F.col("term")).alias("term"),
+        ))
+    out = _cut(state)
+    rounds.release()
+    return out.select(
         F.col("node"),
         F.when(F.col("term") == ROOT, F.col("reach")).alias("root"),
         F.when(F.col("term").isNotNull(), F.col("dist")).cast("int").alias("depth"),
@@ -83,7 +126,9 @@ def ancestor_pairs(edges: DataFrame, child: str = "child", parent: str = "parent
     links = edges.select(F.col(child).alias("_c"), F.col(parent).alias("_p")).distinct()
     frontier = links.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor")).filter(
         F.col("descendant") != F.col("ancestor"))
-    pairs = _cut(frontier)
+    width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rounds = _Rounds(every=1)
+    pairs = rounds.keep(frontier)
     frontier = pairs
     while not frontier.isEmpty():
         step = (
@@ -92,10 +137,14 @@ def ancestor_pairs(edges: DataFrame, child: str = "child", parent: str = "parent
             .filter(F.col("descendant") != F.col("ancestor"))
             .distinct()
         )
-        new = _cut(step.join(pairs, ["descendant", "ancestor"], "left_anti"))
-        pairs = _cut(pairs.unionByName(new))
+        new = rounds.keep(step.join(pairs, ["descendant", "ancestor"], "left_anti"))
+        grown = pairs.unionByName(new)
+        # A union adds the partitions of both inputs; merge them back without a shuffle.
+        pairs = rounds.keep(grown.coalesce(width) if grown.rdd.getNumPartitions() > width else grown)
         frontier = new
-    return pairs
+    out = _cut(pairs)
+    rounds.release()
+    return out
 
 
 def connected_components(memberships: DataFrame, member: str = "member", group: str = "group") -> DataFrame:
@@ -104,14 +153,15 @@ def connected_components(memberships: DataFrame, member: str = "member", group:
     Returns ``member, component`` with ``component`` the least member of the
     component.  A member in no group is absent; callers add singletons."""
     edges = _cut(memberships.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
-    labels = _cut(edges.select("m").distinct().select("m", F.col("m").alias("label")))
+    rounds = _Rounds()
+    labels = rounds.keep(edges.select("m").distinct().select("m", F.col("m").alias("label")))
     while True:
         group_label = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        new = edges.join(group_label, "g").groupBy("m").agg(F.min("gl").alias("label"))
-        new = _cut(new)
+        new = rounds.keep(edges.join(group_label, "g").groupBy("m").agg(F.min("gl").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "m").filter(F.col("label") < F.col("old"))
+        labels = new
         if changed.isEmpty():
-            labels = new
             break
-        labels = new
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+    out = _cut(labels)
+    rounds.release()
+    return out.select(F.col("m").alias(member), F.col("label").alias("component"))

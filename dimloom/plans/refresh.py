@@ -43,16 +43,17 @@ def refresh(landing: DataFrame, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS,
         return PS.classify(with_scan_row_id(stored), t)
 
     # The tables are independent: their jobs are submitted together and share the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(tables)) + 1) as pool:
         parts = list(pool.map(load, tables))
+        pending_quarantine = pool.submit(PS.write_quarantine, parts, run, silver_db)
         silvers = list(pool.map(lambda c: PS.write_silver(c, run, silver_db), parts))
+        quarantine = pending_quarantine.result()
     counts = []
     for c, silver in zip(parts, silvers):
         counts.append(c.prepared.groupBy(F.lit(c.table.name).alias("table_name")).agg(
             F.count(F.lit(1)).alias("bronze_rows")).join(
             silver.groupBy(F.lit(c.table.name).alias("table_name")).agg(F.count(F.lit(1)).alias("silver_rows")),
             "table_name", "full"))
-    quarantine = PS.write_quarantine(parts, run, silver_db)
     q = quarantine.groupBy(F.col("_source_bronze_table").alias("table_name")).agg(
         F.count(F.when(F.col("_quarantine_type") == S.BAD_RECORD, 1)).alias("bad_rows"),
         F.count(F.when(F.col("_quarantine_type") == S.DUPLICATE, 1)).alias("duplicate_rows"),
