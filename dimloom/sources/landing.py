@@ -50,7 +50,10 @@ def landing_from_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Files are listed recursively (which also turns off partition discovery, so a
     ``key=value`` subfolder cannot hide top-level files); nested files are kept here
-    and classified as ``nested`` later.  Content is decoded as UTF-8."""
+    and classified as ``nested`` later.  Content is decoded as UTF-8.  Spark's own
+    listing leaves out hidden names (starting with '_' or '.') and zero-length
+    files, so those never reach the landing frame and are not reported as skipped;
+    they would not be loaded either way."""
     root = root.rstrip("/")
     raw = (
         spark.read.format("binaryFile")
