@@ -43,3 +43,12 @@ def state_path(spark: SparkSession, purpose: str) -> str:
 
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` under the session's checkpoint folder and return the stored copy.
+
+    Later actions read the stored rows instead of recomputing the plan, and a lost
+    executor does not replay it."""
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
