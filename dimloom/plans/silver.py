@@ -51,6 +51,15 @@ class Classified:
     def duplicates(self) -> DataFrame:
         return Q.duplicates(self.valid, self.survivors())
 
+    def rejected(self) -> DataFrame:
+        """Every row that is not its key's survivor: invalid rows and duplicates.
+
+        One left join of all prepared rows with the survivors' row ids, so the
+        bronze table is read once for the rows and once for the ranking."""
+        ids = self.survivors().select(*Q.ROW_ID_COLUMNS).withColumn("_kept", F.lit(True))
+        rows = self.prepared.join(ids, on=list(Q.ROW_ID_COLUMNS), how="left")
+        return rows.filter(F.col("_kept").isNull()).drop("_kept")
+
 
 def classify(bronze: DataFrame, table: S.TableSpec, on_missing: str = "raise") -> Classified:
     """Prepare a bronze frame that carries a row identity (see ``read_bronze``)."""
@@ -71,14 +80,17 @@ def silver_frame(c: Classified, run: S.RunContext) -> DataFrame:
 def quarantine_parts(c: Classified, run: S.RunContext) -> DataFrame:
     """Bad records and duplicates of one table, with lineage and tags."""
     keep = [x for x in c.prepared.columns if not Q.is_system_column(x)] + list(S.LINEAGE_COLUMNS)
-    bad = Q.tag_bad_records(c.invalid, c.table.name, run)
-    dup = Q.tag_duplicates(c.duplicates(), c.table.name, run)
-    cols = keep + list(S.TAG_COLUMNS)
-
-    def present(df: DataFrame) -> list:
-        return [F.col(f"`{x}`") for x in cols if x in df.columns]
-
-    return bad.select(*present(bad)).unionByName(dup.select(*present(dup)))
+    valid = F.col(Q.VALID)
+    tagged = c.rejected().withColumns({
+        "_quarantine_time": F.lit(run.as_of).cast("timestamp"),
+        "_quarantine_type": F.when(valid, F.lit(S.DUPLICATE)).otherwise(F.lit(S.BAD_RECORD)),
+        "_quarantine_reason": F.when(valid, F.lit(S.DUPLICATE_REASON)).otherwise(F.lit(S.BAD_RECORD_REASON)),
+        "_missing_required_cols_tag": F.when(~valid, F.col(Q.MISSING)),
+        "_silver_pipeline_run_id": F.lit(run.run_id),
+        "_source_bronze_table": F.lit(c.table.name),
+    }).drop(Q.MISSING).withColumnRenamed("_missing_required_cols_tag", Q.MISSING)
+    present = set(tagged.columns)
+    return tagged.select(*[F.col(f"`{x}`") for x in keep + list(S.TAG_COLUMNS) if x in present])
 
 
 def quarantine_columns(tables: Sequence[S.TableSpec]) -> list[str]:
