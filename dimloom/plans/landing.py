@@ -81,7 +81,6 @@ def header_standardize(spark: SparkSession, data_dir: str, folders: Sequence[str
         out.groupBy("folder", "standard_name")
         .agg(F.array_sort(F.collect_set("raw_name")).alias("raw_names"))
         .filter((F.size("raw_names") > 1) | (F.col("standard_name") == ""))
-        .limit(100)
         .collect()
     )
     if clashes:

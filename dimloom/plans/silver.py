@@ -51,14 +51,17 @@ class Classified:
     def duplicates(self) -> DataFrame:
         return Q.duplicates(self.valid, self.survivors())
 
+    def with_kept(self) -> DataFrame:
+        """All prepared rows with ``_kept`` true for survivors and null otherwise."""
+        ids = self.survivors().select(*Q.ROW_ID_COLUMNS).withColumn("_kept", F.lit(True))
+        return self.prepared.join(ids, on=list(Q.ROW_ID_COLUMNS), how="left")
+
     def rejected(self) -> DataFrame:
         """Every row that is not its key's survivor: invalid rows and duplicates.
 
         One left join of all prepared rows with the survivors' row ids, so the
         bronze table is read once for the rows and once for the ranking."""
-        ids = self.survivors().select(*Q.ROW_ID_COLUMNS).withColumn("_kept", F.lit(True))
-        rows = self.prepared.join(ids, on=list(Q.ROW_ID_COLUMNS), how="left")
-        return rows.filter(F.col("_kept").isNull()).drop("_kept")
+        return self.with_kept().filter(F.col("_kept").isNull()).drop("_kept")
 
 
 def classify(bronze: DataFrame, table: S.TableSpec, on_missing: str = "raise") -> Classified:
@@ -257,21 +260,26 @@ def quarantine_by_file(spark: SparkSession, data_dir: str, tables: Sequence[S.Ta
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS) -> DataFrame:
-    """Bronze rows against silver, bad and duplicate rows, each counted on its own.
+    """Bronze rows against silver, bad and duplicate rows, and the distinct keys.
 
-    Silver rows are counted from the survivors and duplicates from the anti-join,
-    independently of the distinct-key count, so ``balanced`` is a real check."""
+    Each row is marked kept (it is its key's survivor), bad or duplicate by one
+    join with the survivors; the distinct keys are counted on their own, so
+    ``balanced`` checks the survivor choice against an independent count."""
     frames = []
     for t in tables:
         c = classify_from(spark, data_dir, t)
         name = F.lit(t.name).alias("table_name")
-        counts = _table_counts(c)
-        silver_n = c.survivors().groupBy(name).agg(F.count(F.lit(1)).alias("silver_rows"))
-        dup_n = c.duplicates().groupBy(name).agg(F.count(F.lit(1)).alias("duplicate_rows"))
-        frames.append(
-            counts.join(silver_n, "table_name", "left").join(dup_n, "table_name", "left")
-            .fillna(0, ["silver_rows", "duplicate_rows"])
+        valid = F.col(Q.VALID)
+        kept = F.col("_kept").isNotNull()
+        status = c.with_kept().groupBy(name).agg(
+            F.count(F.lit(1)).alias("bronze_rows"),
+            F.count(F.when(kept, 1)).alias("silver_rows"),
+            F.count(F.when(~valid, 1)).alias("bad_rows"),
+            F.count(F.when(valid & ~kept, 1)).alias("duplicate_rows"),
         )
+        keys = c.valid.groupBy(*_key_cols(t, c.prepared)).agg(F.count(F.lit(1)).alias("n")).groupBy(name).agg(
+            F.count(F.lit(1)).alias("distinct_keys"))
+        frames.append(_one_row(t.name, status).join(keys, "table_name", "left").fillna(0, ["distinct_keys"]))
     out = reduce(DataFrame.unionByName, frames)
     return out.select(
         "table_name", "bronze_rows", "silver_rows", "bad_rows", "duplicate_rows", "distinct_keys",
