@@ -32,7 +32,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     width = 1
     for _, delim, line in L.header_layouts(files):
         width = max(width, len(L.parse_header_line(line, delim)))
-    recs = L.with_text(files).withColumn("_h", L.header_names(None, width))
+    recs = L.with_text(files).withColumn("_h", L.header_names(width))
     recs = recs.withColumn("header", L.struct_to_array("_h", width))
     rows = L.data_records(recs, ["path", "folder", "delimiter", "header"])
     rows = rows.withColumn("_f", L.parse_fields(F.col("_record"), F.col("delimiter"), width))

@@ -196,8 +196,8 @@ def header_layouts(files: DataFrame) -> list[tuple[str, str, str]]:
     return [(r["folder"], r["delimiter"], r["h"]) for r in rows]
 
 
-def header_names(files_with_records: DataFrame, width: int) -> Column:
-    """The raw header names of each file as an array (positions kept)."""
+def header_names(width: int) -> Column:
+    """The raw header names of each file (first record of ``_records``), positions kept."""
     return parse_fields(F.element_at(F.col("_records"), 1), F.col("delimiter"), width)
 
 
@@ -272,7 +272,7 @@ def parse_folder(
     out_cols = declared + [c for c in found if c not in declared]
 
     recs = with_text(files)
-    recs = recs.withColumn("_header_struct", header_names(recs, width))
+    recs = recs.withColumn("_header_struct", header_names(width))
     recs = recs.withColumn(
         "_header", F.transform(struct_to_array("_header_struct", width), lambda x: bronze_name_col(x))
     )
