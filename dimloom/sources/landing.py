@@ -45,9 +45,12 @@ ZERO_BYTES = "zero_bytes"
 MANIFEST_COLUMNS = ("folder", "path", "file_name", "size_bytes", "modified_at")
 
 
-def landing_from_folder(spark: SparkSession, root: str) -> DataFrame:
+def landing_from_folder(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """Build the landing DataFrame from a folder holding one subfolder per dimension.
 
+    With ``folders``, only those subfolders are listed and read, so the files of
+    other folders are never opened.
+
     Files are listed recursively (which also turns off partition discovery, so a
     ``key=value`` subfolder cannot hide top-level files); nested files are kept here
     and classified as ``nested`` later.  Content is decoded as UTF-8.  Spark's own
@@ -55,10 +58,11 @@ def landing_from_folder(spark: SparkSession, root: str) -> DataFrame:
     files, so those never reach the landing frame and are not reported as skipped;
     they would not be loaded either way."""
     root = root.rstrip("/")
+    paths = [f"{root}/{f}" for f in folders] if folders else [root]
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(paths)
     )
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _re_escape(root) + "/", "")
     return raw.select(

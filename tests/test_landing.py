@@ -135,3 +135,15 @@ def test_multiline_quoted_record_is_one_row(spark):
     bronze = L.parse_folder(land, S.Z_MATERIAL, S.RunContext.create(), ["z_material"])
     got = sorted((r["material_id"], r["material_desc"]) for r in bronze.collect())
     assert got == [("1", "two\nlines"), ("2", "plain")]
+
+
+def test_explicit_delimiter_overrides_the_vote(spark):
+    text = "Material ID;Material Desc\n1;a,b,c,d\n2;e,f,g,h\n"
+    land = landing(spark, [(f"{ROOT}/z_material/m.csv", text)])
+    voted = L.parse_folder(land, S.Z_MATERIAL, S.RunContext.create(), ["z_material"], strict=False)
+    assert voted.first()["_delimiter_used"] == ","
+    pinned = S.TableSpec(name="z_material", folder="z_material", columns=S.Z_MATERIAL.columns,
+                         keys=S.Z_MATERIAL.keys, required=S.Z_MATERIAL.required, delimiter=";")
+    rows = sorted((r.material_id, r.material_desc, r._delimiter_used)
+                  for r in L.parse_folder(land, pinned, S.RunContext.create(), ["z_material"]).collect())
+    assert rows == [("1", "a,b,c,d", ";"), ("2", "e,f,g,h", ";")]

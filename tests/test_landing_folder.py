@@ -32,3 +32,13 @@ def test_folder_round_trip(spark):
     bronze = L.parse_folder(land, S.Z_DISTCH, S.RunContext.create(), ["z_distch"])
     assert bronze.count() == 7
     assert {r.distribution_channel_cd for r in bronze.collect()} == {"10", "20", "30", None}
+
+
+def test_folder_subset_reads_only_named_folders(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for folder, text in (("z_distch", A_CSV), ("z_other", A_CSV)):
+        os.makedirs(os.path.join(root, folder))
+        with open(os.path.join(root, folder, "a.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+    land = L.landing_from_folder(spark, root, ["z_distch"])
+    assert {r.folder for r in land.collect()} == {"z_distch"}
