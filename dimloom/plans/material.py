@@ -245,6 +245,7 @@ def dimension_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = _bronze(spark, data_dir).select("_load_date").distinct()
     out = days.join(per_day, "_load_date", "left").fillna(0, ["added", "changed", "removed"])
+    # One row per load day reaches this running total, so a single ordered window is cheap.
     total = F.sum(F.col("added") - F.col("removed")).over(
         Window.orderBy("_load_date").rowsBetween(Window.unboundedPreceding, 0))
     return out.select(
