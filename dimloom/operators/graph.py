@@ -8,16 +8,12 @@
 * ``connected_components`` propagates the least member label through link groups
   (a bipartite member/group graph) until no label changes.
 
-Rounds are checkpointed under the session's checkpoint folder, which cuts the
-lineage: a lost executor replays at most one stretch of rounds.  Walks whose round
-reads the previous round twice are checkpointed every round; label propagation,
-which reads it once, is persisted and checkpointed every ``CHECKPOINT_EVERY``
-rounds.
+Every round is checkpointed under the session's checkpoint folder, which cuts the
+lineage: a lost executor replays at most the current round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,43 +24,23 @@ DANGLING = "dangling"
 CYCLE = "cycle"
 
 
-CHECKPOINT_EVERY = 4
-
-
 def _cut(df: DataFrame) -> DataFrame:
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 class _Rounds:
-    """Keeps the current round persisted and checkpoints every few rounds.
-
-    ``every=1`` checkpoints each round; that is needed when a round reads the
-    previous round twice (a self-join), since a persisted frame still carries its
-    whole logical plan and the plan would double each round."""
+    """Checkpoints each round's result and keeps no other copy.
 
-    def __init__(self, every: int = CHECKPOINT_EVERY):
-        self.every = every
-        self.n = 0
-        self.held: list[DataFrame] = []
+    A checkpoint cuts the logical plan (a persisted frame would keep it, and a
+    round that reads the previous round twice would double it), and it is written
+    from the adaptive plan, so its partitions are coalesced to the data's size."""
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialize this round, then release rounds no later round reads."""
-        self.n += 1
-        if self.n % self.every == 0:
-            out = _cut(df)
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-            out.count()
-        self.held.append(out)
-        while len(self.held) > 3:
-            self.held.pop(0).unpersist()
-        return out
+        return _cut(df)
 
     def release(self) -> None:
-        for df in self.held:
-            df.unpersist()
-        self.held = []
+        return None
 
 
 def walk_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
@@ -86,7 +62,7 @@ def walk_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent") -
         .when(F.col("_is_node").isNull(), F.lit(DANGLING))
         .alias("term"),
     )
-    rounds = _Rounds(every=1)
+    rounds = _Rounds()
     state = rounds.keep(state)
     total = state.count()
     while True:
@@ -127,7 +103,7 @@ def ancestor_pairs(edges: DataFrame, child: str = "child", parent: str = "parent
     frontier = links.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor")).filter(
         F.col("descendant") != F.col("ancestor"))
     width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rounds = _Rounds(every=1)
+    rounds = _Rounds()
     pairs = rounds.keep(frontier)
     frontier = pairs
     while not frontier.isEmpty():

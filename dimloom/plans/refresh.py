@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +43,13 @@ def refresh(landing: DataFrame, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS,
         return PS.classify(with_scan_row_id(stored), t)
 
     # The tables are independent: their jobs are submitted together and share the
-    # cluster.  Each table's survivors are kept while its silver table is written,
-    # so the quarantine that follows reuses the ranking instead of repeating it.
+    # cluster.  Each table's survivors (one row per key) are ranked once and stored
+    # under the checkpoint folder; the silver write and the quarantine both read them.
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         parts = list(pool.map(load, tables))
-        for c in parts:
-            c.survivors().persist(StorageLevel.MEMORY_AND_DISK)
+        list(pool.map(lambda c: c.keep_survivors(), parts))
         silvers = list(pool.map(lambda c: PS.write_silver(c, run, silver_db), parts))
     quarantine = PS.write_quarantine(parts, run, silver_db)
-    for c in parts:
-        c.survivors().unpersist()
     counts = []
     for c, silver in zip(parts, silvers):
         counts.append(c.prepared.groupBy(F.lit(c.table.name).alias("table_name")).agg(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dimloom import spec as S
 from dimloom.operators import quality as Q
 from dimloom.operators.combine import union_lenient
+from dimloom.session import cut_lineage
 from dimloom.sources.tables import materialize, read_bronze
 
 SILVER_DB = "silver"
@@ -48,6 +49,11 @@ class Classified:
             self._kept = Q.survivors(self.valid, self.table)
         return self._kept
 
+    def keep_survivors(self) -> DataFrame:
+        """Rank once and store the survivors under the checkpoint folder for later reads."""
+        self._kept = cut_lineage(self.survivors())
+        return self._kept
+
     def duplicates(self) -> DataFrame:
         return Q.duplicates(self.valid, self.survivors())
 
