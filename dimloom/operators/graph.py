@@ -5,6 +5,9 @@
   depth d needs about log2(d) rounds, not d.
 * ``ancestor_pairs`` expands (descendant, ancestor) pairs one level per round; the
   output is the transitive closure, whose size is the sum of the walk lengths.
+* ``link_components`` finds the components of a graph given by its links, by
+  alternating star contraction: the rounds grow with the logarithm of a chain's length
+  and the links never outnumber those given.
 * ``connected_components`` propagates the least member label through link groups
   (a bipartite member/group graph) until no label changes.
 
@@ -141,3 +144,36 @@ def connected_components(memberships: DataFrame, member: str = "member", group:
     out = _cut(labels)
     rounds.release()
     return out.select(F.col("m").alias(member), F.col("label").alias("component"))
+
+
+def link_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """Component of each node that has a link: ``node, component``, the least node it reaches.
+
+    ``links`` holds pairs of nodes of any sortable type, in either order; links of a
+    node to itself and links with a null say nothing and are left out.  Each round first
+    ties every node's larger neighbours to its least neighbour, then ties every node and
+    its smaller neighbours to the least of them, until only stars around the least nodes
+    are left."""
+    a, b = F.col(left), F.col(right)
+    stars = _cut(links.filter(a != b).select(F.greatest(a, b).alias("far"), F.least(a, b).alias("near")).distinct())
+    seen = None
+    while True:
+        sides = stars.select(F.col("far").alias("node"), F.col("near").alias("peer")).unionByName(
+            stars.select(F.col("near").alias("node"), F.col("far").alias("peer")))
+        least = sides.groupBy("node").agg(F.min("peer").alias("low"))
+        tied = (
+            sides.filter(F.col("peer") > F.col("node")).join(least, "node")
+            .select(F.col("peer").alias("far"), F.least("node", "low").alias("near")).distinct()
+        )
+        low = tied.groupBy("far").agg(F.min("near").alias("low"))
+        stars = _cut(
+            tied.join(low, "far").select(F.col("near").alias("far"), F.col("low").alias("near"))
+            .filter(F.col("far") != F.col("near"))
+            .unionByName(low.select("far", F.col("low").alias("near"))).distinct()
+        )
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("far", "near").cast("decimal(38,0)"))).first()
+        if now == seen:
+            break
+        seen = now
+    return stars.select(F.col("far").alias("node"), F.col("near").alias("component")).unionByName(
+        stars.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct())
