@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import language, phrases, tokens
+from dimloom.llm import language, phrases, similar, tokens
 from dimloom.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 1,024."""
     return tokens.count_tokens(read_table(spark, data_dir, "documents"), byte_vocabulary())
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90% alike."""
+    return similar.similar_groups(read_table(spark, data_dir, "documents"))
