@@ -13,7 +13,6 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,36 +72,41 @@ def containment(a: np.ndarray, b: np.ndarray, k: int = K) -> float:
     return min(1.0, resemblance(a, b, k) * distinct_shingles(merge_sketches(a, b, k), k) / distinct_shingles(a, k))
 
 
-def with_fingerprints(df: DataFrame, texts: dict[str, str], keep: list[str]) -> DataFrame:
+def with_fingerprints(df: DataFrame, texts: dict[str, str], keep: list[str], likeness: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """The ``keep`` columns and, for each text column of ``texts``, its fingerprint under the name given.
 
-    Equal texts get equal fingerprints.  A null text counts as empty."""
-    first = next(iter(texts))
+    ``likeness`` names further columns, each the estimated resemblance of two of the text
+    columns.  Equal texts get equal fingerprints.  A null text counts as empty."""
+    first, pairs = next(iter(texts)), likeness or {}
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, first):
-            made = [pa.array([encode(s) for s in sketches(batch.column(t))], pa.string()) for t in texts]
-            yield pa.record_batch([batch.column(c) for c in keep] + made, names=keep + list(texts.values()))
+            made = {t: sketches(batch.column(t)) for t in texts}
+            columns = [pa.array([encode(s) for s in made[t]], pa.string()) for t in texts]
+            columns += [pa.array([resemblance(x, y) for x, y in zip(made[a], made[b])], pa.float64()) for a, b in pairs.values()]
+            yield pa.record_batch([batch.column(c) for c in keep] + columns, names=[*keep, *texts.values(), *pairs])
 
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema] + [f"`{n}` string" for n in texts.values()]
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
+    kinds += [f"`{n}` string" for n in texts.values()] + [f"`{n}` double" for n in pairs]
     return df.select(*dict.fromkeys([*keep, *texts])).mapInArrow(sketch, ", ".join(kinds))
 
 
-def _estimate(of) -> object:
-    def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([of(decode(x), decode(y)) for x, y in zip(a, b)], dtype="float64")
-
-    return run
-
-
 def resemblance_of(a: str, b: str) -> Column:
     """Estimated Jaccard similarity of two fingerprint columns, from 0 to 1."""
-    return F.pandas_udf(_estimate(resemblance), "double")(F.col(a), F.col(b))
+
+    def estimate(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([resemblance(decode(i), decode(j)) for i, j in zip(x.to_pylist(), y.to_pylist())], pa.float64())
+
+    return F.arrow_udf(estimate, "double")(F.col(a), F.col(b))
 
 
 def containment_of(a: str, b: str) -> Column:
     """Estimated share of the first column's shingles that the second has."""
-    return F.pandas_udf(_estimate(containment), "double")(F.col(a), F.col(b))
+
+    def estimate(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([containment(decode(i), decode(j)) for i, j in zip(x.to_pylist(), y.to_pylist())], pa.float64())
+
+    return F.arrow_udf(estimate, "double")(F.col(a), F.col(b))
 
 
 def merge_fingerprints(df: DataFrame, by: str, fingerprint: str = "fingerprint", k: int = K) -> DataFrame:
