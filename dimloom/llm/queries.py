@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import language, phrases, similar, tokens
+from dimloom.llm import language, phrases, repair, similar, tokens, warc
+from dimloom.session import scratch_path
 from dimloom.sources.tables import read_table
 
 
@@ -42,3 +43,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90% alike."""
     return similar.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC archives with each payload once, as read back from the archives."""
+    folder = scratch_path(spark, "archives")
+    files = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/all")
+    records = warc.resolve_revisits(files, f"{folder}/all", f"{folder}/once")
+    return warc.verify_archives(records, f"{folder}/once")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document written to compressed shards, and where they stand, as read back."""
+    folder = scratch_path(spark, "token-ids")
+    repair.write_shards(read_table(spark, data_dir, "documents"), folder, byte_vocabulary())
+    return repair.read_shards(spark, folder)
