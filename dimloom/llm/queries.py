@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import language, phrases, repair, similar, tokens, warc
+from dimloom.llm import language, packing, personal, phrases, repair, similar, tokens, warc
 from dimloom.session import scratch_path
 from dimloom.sources.tables import read_table
 
@@ -58,3 +58,29 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "token-ids")
     repair.write_shards(read_table(spark, data_dir, "documents"), folder, byte_vocabulary())
     return repair.read_shards(spark, folder)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of pattern matches, and all spans found."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal.personal_spans(docs, personal.fit(docs))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def packed(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Documents in sequences of ``capacity`` tokens, an end token after each; no two of a source or of equal text share one."""
+    rows = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
+    lengths = tokens.count_tokens(rows, byte_vocabulary(), keep=("source", "cluster")).withColumn("n_tokens", F.col("n_tokens") + 1)
+    return packing.pack(lengths, capacity)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return packed(read_table(spark, data_dir, "documents"))
