@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 _NON_ALNUM_UPPER = re.compile(r"[^A-Z0-9]+")
 _NON_ALNUM_LOWER = re.compile(r"[^a-z0-9]+")
-_NON_TABLE_CHARS = re.compile(r"[^a-zA-Z0-9_]")
 
 
 class NameCollisionError(ValueError):
@@ -31,13 +30,6 @@ def bronze_column_name(raw: str) -> str:
     return _NON_ALNUM_LOWER.sub("_", raw.lower()).strip("_")
 
 
-def clean_table_name(folder: str) -> str:
-    """Table name of a landing folder: non [a-zA-Z0-9_] become '_', runs of '_' collapse, lower-case."""
-    name = _NON_TABLE_CHARS.sub("_", folder)
-    name = re.sub(r"_+", "_", name)
-    return name.lower()
-
-
 def check_unique(mapping: dict[str, str], what: str = "column") -> None:
     """Raise when two raw names map to one name, or a raw name maps to ''."""
     seen: dict[str, list[str]] = {}

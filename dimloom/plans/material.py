@@ -72,7 +72,7 @@ def cast_generic_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_CLASSES = (
     ("plain", r"^[0-9]{1,10}(\.[0-9]{1,2})?$"),
     ("negative", r"^-[0-9]{1,10}(\.[0-9]{1,2})?$"),
-    ("overflow", r"^[0-9]{11,}(\.[0-9]*)?$"),
+    ("overflow", r"^[0-9]{11,}(\.[0-9]+)?$"),
     ("excess_scale", r"^[0-9]+\.[0-9]{3,}$"),
     ("decimal_comma", r"^[0-9]+,[0-9]{1,2}$"),
     ("thousands", r"^[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$"),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimloom.functions import casts as C
-from dimloom.functions.names import (NameCollisionError, bronze_column_name, check_unique, clean_table_name,
+from dimloom.functions.names import (NameCollisionError, bronze_column_name, check_unique,
                                      standard_column_name, standard_name_col)
 
 
@@ -27,8 +27,6 @@ def test_standard_name_expression_matches_python(spark):
 def test_bronze_and_table_names():
     assert bronze_column_name("Net-Price") == "net_price"
     assert bronze_column_name("Material ID") == "material_id"
-    assert clean_table_name("Z--Mat 2") == "z_mat_2"
-    assert clean_table_name("-x-") == "_x_"
 
 
 def test_collisions_and_empty_names_raise():
