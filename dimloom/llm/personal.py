@@ -2,10 +2,10 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers; their matches
 always stand.  People also write such data in ways that no pattern covers (a phone number
-without its plus, an address with its dots in brackets, a card right after a phone number).  A semi-Markov conditional random field finds
-these: it scores whole candidate spans by features of the span (digits, groups, check
-digit, marks, borders), and dynamic programming over spans of bounded length picks the
-best non-overlapping set of spans and kinds at once.
+without its plus, an address with its dots in brackets, a card right after a phone number).
+A semi-Markov conditional random field finds these: it scores whole candidate spans by
+features of the span (digits, groups, check digit, marks, borders), and dynamic programming
+over spans of bounded length picks the best non-overlapping set of spans and kinds at once.
 
 The field is trained on the corpus itself: on stretches of text around pattern matches and
 around numbers that are none, with part of the matches rewritten into disguised forms.
