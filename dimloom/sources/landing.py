@@ -23,17 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom import spec as S
-from dimloom.functions.names import bronze_column_name, bronze_name_col, check_unique
+from dimloom.functions.names import NameCollisionError, bronze_column_name, bronze_name_col, check_unique
 
 # Candidate delimiters in tie-break order: comma, semicolon, pipe, tab.
 DELIMITERS = (",", ";", "|", "\t")
 SAMPLE_BYTES = 4096
 BOM = "﻿"
 
-# One record: runs of plain characters or quoted fields (doubled quotes inside,
-# line breaks allowed inside), up to a line end or the end of the text.
-# Possessive quantifiers keep the scan linear.
-RECORD_PATTERN = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+"?)*+)(?:\r\n|\n|\r|$)'
+# One record, where D stands for the file's delimiter: fields up to a line end or the
+# end of the text.  A quote opens a quoted field (doubled quotes and line breaks
+# allowed inside) only at the start of a field and only if it is closed; anywhere else
+# it is an ordinary character, such as an inch mark.
+RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"[^D\r\n]*+|[^D\r\n]++|D)*+)(?:\r\n|\n|\r|$)'
 
 # Skip reasons, in the order they are tested.
 UNCONFIGURED = "unconfigured_folder"
@@ -152,9 +153,14 @@ def strip_bom(content: Column) -> Column:
     return F.regexp_replace(content, "^" + BOM, "")
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: Column, delimiter: Column) -> Column:
     """All records of a file's text, header first; empty lines give '' entries."""
-    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
+    found = F.when(delimiter == DELIMITERS[0], F.regexp_extract_all(text, F.lit(RECORD_PATTERN.replace("D", DELIMITERS[0])), 1))
+    for d in DELIMITERS[1:]:
+        literal = "\\|" if d == "|" else d
+        pattern = RECORD_PATTERN.replace("[^D", f"[^{d}").replace("|D)", f"|{literal})")
+        found = found.when(delimiter == d, F.regexp_extract_all(text, F.lit(pattern), 1))
+    return found
 
 
 def _csv_schema(width: int) -> str:
@@ -187,7 +193,7 @@ def parse_header_line(line: str, delimiter: str) -> list[str]:
 
 def with_text(files: DataFrame) -> DataFrame:
     """Add ``_records`` (header first) cut from the BOM-stripped content."""
-    return files.withColumn("_records", split_records(strip_bom(F.col("content"))))
+    return files.withColumn("_records", split_records(strip_bom(F.col("content")), F.col("delimiter")))
 
 
 def header_layouts(files: DataFrame) -> list[tuple[str, str, str]]:
@@ -218,7 +224,7 @@ def data_records(files_with_records: DataFrame, keep: Sequence[str]) -> DataFram
 
 def record_counts(files: DataFrame) -> Column:
     """Data records of a file: non-empty records after the header (quotes honoured)."""
-    recs = split_records(strip_bom(F.col("content")))
+    recs = split_records(strip_bom(F.col("content")), delimiter_vote(F.col("content"))[1])
     nonempty = F.size(F.filter(F.slice(recs, 2, 1 << 30), lambda r: r != ""))
     return F.when(F.size(recs) > 1, nonempty).otherwise(F.lit(0)).cast("long")
 
@@ -267,6 +273,8 @@ def parse_folder(
         mapping = {r: bronze_column_name(r) for r in raw if r is not None}
         check_unique(mapping)
         names = [mapping[r] for r in raw]
+        if len(set(names)) < len(names):
+            raise NameCollisionError(f"a header of folder {table.folder!r} repeats a column name: {names}")
         sets.add(frozenset(names))
         for n in names:
             if n not in found:

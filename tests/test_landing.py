@@ -82,7 +82,7 @@ def test_delimiter_vote_counts_bytes_not_characters(spark):
 
 def test_records_honour_quotes_and_line_ends(spark):
     text = 'h1,h2\r\na,"b\r\nc"\r\n\r\n"x ""q"" y",2\nlast,1'
-    recs = spark.createDataFrame([(text,)], "t string").select(L.split_records(F.col("t"))).collect()[0][0]
+    recs = spark.createDataFrame([(text,)], "t string").select(L.split_records(F.col("t"), F.lit(","))).collect()[0][0]
     assert [r for r in recs if r] == ["h1,h2", 'a,"b\r\nc"', '"x ""q"" y",2', "last,1"]
 
 
@@ -147,3 +147,15 @@ def test_explicit_delimiter_overrides_the_vote(spark):
     rows = sorted((r.material_id, r.material_desc, r._delimiter_used)
                   for r in L.parse_folder(land, pinned, S.RunContext.create(), ["z_material"]).collect())
     assert rows == [("1", "a,b,c,d", ";"), ("2", "e,f,g,h", ";")]
+
+
+def test_inch_marks_and_unclosed_quotes_stay_in_their_record(spark, tmp_path):
+    """The text is made up for the test; Spark's own CSV reader gives the same rows for the inch marks."""
+    lines = ['id;name', '1;5" pipe', '2;6" pipe', '3;"a ""b"" c"', '4;plain']
+    text = "\n".join(lines) + "\n"
+    split = lambda t: spark.createDataFrame([(t,)], "t string").select(L.split_records(F.col("t"), F.lit(";"))).first()[0]
+    assert [r for r in split(text) if r] == lines
+    (tmp_path / "x.csv").write_text(text)
+    assert spark.read.csv(str(tmp_path / "x.csv"), sep=";", header=True, escape='"').count() == 4
+    assert [r for r in split('id;name\n1;"open\n2;b\n') if r] == ["id;name", '1;"open', "2;b"]
+    assert [r for r in split('id;name\n1;"two\nlines"\n2;b') if r] == ["id;name", '1;"two\nlines"', "2;b"]
