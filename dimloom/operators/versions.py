@@ -10,8 +10,6 @@ before the shuffle, so a key holding a large share of rows is reduced map-side.
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,12 +44,15 @@ def pick_latest(df: DataFrame, key: str, data_cols: Sequence[str], date_col: str
 class MergeTarget:
     """A keyed target table kept under a state folder, merged one batch of loads at a time.
 
-    The folder holds ``versions/<id>`` (the target after a merge, winners including
+    The folder holds numbered versions.  Each has ``target`` (the winners, including
     deletion-flagged ones, so that an older version arriving later cannot bring a
-    deleted key back) and ``log`` (one row per merged load with the version that
-    contains it).  A merge writes a new version first and appends to the log last,
-    so a stop before the log append leaves the previous version current and a rerun
-    redoes the merge.  Merging an already merged load changes nothing."""
+    deleted key back) and ``merged``, written last, which records what the target
+    contains: the rows of every load, and the ids of merged batches.  A version without
+    a complete record is ignored, so a merge that was stopped is simply done again.  A
+    load is merged again only when it has more rows than recorded, so rows that arrive
+    late reach the target and a rerun changes nothing."""
+
+    _MERGED = "load date, rows long, batch_id long"
 
     def __init__(self, spark: SparkSession, state_dir: str, key: str, data_cols: Sequence[str],
                  date_col: str = "CHANGED_DATE", load_col: str = "_load_date"):
@@ -62,62 +63,59 @@ class MergeTarget:
         self.date_col = date_col
         self.load_col = load_col
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.dir}/log")
-        except Exception:
-            return None
-
-    def merged_loads(self) -> DataFrame | None:
-        log = self._log()
-        return None if log is None else log.select(self.load_col).filter(F.col(self.load_col).isNotNull()).distinct()
+    def _versions(self) -> dict[int, bool]:
+        """Each version's number, and whether it is complete.  Only a missing folder means none."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        folder = path(f"{self.dir}/versions")
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return {}
+        return {int(f.getPath().getName()): fs.exists(path(f.getPath(), "merged/_SUCCESS")) for f in fs.listStatus(folder)}
+
+    def _last(self) -> str | None:
+        complete = [n for n, done in self._versions().items() if done]
+        return f"{self.dir}/versions/{max(complete):010d}" if complete else None
+
+    def merged(self) -> DataFrame:
+        """What the target contains: ``load, rows`` per load date, or ``batch_id`` per batch."""
+        last = self._last()
+        if last is None:
+            return self.spark.createDataFrame([], self._MERGED)
+        return self.spark.read.schema(self._MERGED).parquet(f"{last}/merged")
 
     def current(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
-            return None
-        last = log.orderBy(F.col("_merged_at").desc(), F.col("_version").desc()).select("_version").limit(1).collect()
-        if not last:
-            return None
-        return self.spark.read.parquet(f"{self.dir}/versions/{last[0]['_version']}")
-
-    def _batches(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.dir}/batches")
-        except Exception:
-            return None
+        last = self._last()
+        return None if last is None else self.spark.read.parquet(f"{last}/target")
 
     def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; a batch id merged before is skipped."""
-        done = self._batches()
-        if done is not None and done.filter(F.col("batch_id") == batch_id).limit(1).collect():
-            return
-        self._write_version(rows, [])
-        self.spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(
-            f"{self.dir}/batches")
-
-    def _write_version(self, incoming_rows: DataFrame, loads: list) -> None:
+        merged = self.merged()
+        if merged.filter(F.col("batch_id") == batch_id).isEmpty():
+            new = self.spark.createDataFrame([(None, None, int(batch_id))], self._MERGED)
+            self._write_version(rows, merged.unionByName(new))
+
+    def _write_version(self, incoming_rows: DataFrame, merged: DataFrame) -> None:
         keep = [self.key] + [c for c in self.data_cols if c != self.key] + [self.date_col, self.load_col, "_source_file"]
         incoming = incoming_rows.select(*[_q(c) for c in keep])
         cur = self.current()
         union = incoming if cur is None else cur.select(*[_q(c) for c in keep]).unionByName(incoming)
-        winners = pick_latest(union, self.key, self.data_cols, self.date_col)
-        version = uuid.uuid4().hex
-        winners.write.mode("errorifexists").parquet(f"{self.dir}/versions/{version}")
-        stamp = _dt.datetime.now(_dt.timezone.utc)
-        marks = loads or [None]
-        log_rows = self.spark.createDataFrame(
-            [(d, version, stamp) for d in marks], f"{self.load_col} date, _version string, _merged_at timestamp")
-        log_rows.write.mode("append").parquet(f"{self.dir}/log")
+        version = f"{self.dir}/versions/{max(self._versions(), default=0) + 1:010d}"
+        pick_latest(union, self.key, self.data_cols, self.date_col).write.parquet(f"{version}/target")
+        merged.coalesce(1).write.parquet(f"{version}/merged")
 
     def merge(self, rows: DataFrame) -> DataFrame | None:
-        """Merge every load in ``rows`` not merged before; return the new target."""
-        done = self.merged_loads()
-        pending = rows if done is None else rows.join(done, self.load_col, "left_anti")
-        loads = [r[0] for r in pending.select(self.load_col).distinct().collect()]
-        if not loads:
+        """Merge every load of ``rows`` that has rows not merged before; return the new target."""
+        given = rows.groupBy(_q(self.load_col).alias("load")).agg(F.count("*").alias("rows"))
+        merged = self.merged()
+        known = merged.select("load", F.col("rows").alias("had")).filter("had is not null")
+        compared = given.join(known, given["load"].eqNullSafe(known["load"]), "left").select(given["load"], "rows", "had")
+        more = compared.filter(F.col("had").isNull() | (F.col("rows") > F.col("had"))).select("load", "rows").collect()  # one row per load day
+        if not more:
             return self.current()
-        self._write_version(pending, loads)
+        new = self.spark.createDataFrame([(r["load"], r["rows"], None) for r in more], self._MERGED)
+        pending = rows.join(new.select(F.col("load").alias("_pending")), _q(self.load_col).eqNullSafe(F.col("_pending")), "left_semi")
+        kept = merged.join(new.select(F.col("load").alias("_again")), F.col("load").eqNullSafe(F.col("_again")) & F.col("batch_id").isNull(), "left_anti")
+        self._write_version(pending, kept.unionByName(new))
         return self.current()
 
 

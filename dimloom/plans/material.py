@@ -6,6 +6,8 @@ build does; "valid" rows have a material ID and a type.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from dimloom.functions.text import is_present, trimmed_key
 from dimloom.operators import graph as G
 from dimloom.operators.versions import MergeTarget, change_events, latest_order, pick_latest
 from dimloom.plans.silver import classify_from
-from dimloom.session import scratch_path
+from dimloom.session import state_path
 from dimloom.sources.tables import read_table
 
 # The material types the business knows.
@@ -191,8 +193,12 @@ def merge_material_loads(spark: SparkSession, data_dir: str, state_dir: str) ->
 
 
 def material_current_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current material table after merging every daily load, in a fresh target."""
-    return merge_material_loads(spark, data_dir, scratch_path(spark, "material_current"))
+    """The current material table after merging every daily load.
+
+    The target belongs to the source folder and is kept between runs, so a rerun merges
+    only loads with new rows."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return merge_material_loads(spark, data_dir, state_path(spark, f"material_current/{source}"))
 
 
 def material_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 checked against brute force over the same rows in Python."""
 
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -97,6 +98,42 @@ def test_merge_load_by_load_equals_batch_and_is_idempotent(spark, odd, rows):
     assert got == {_tuple(w) for w in _current(rows).values()}
 
 
+def test_late_rows_of_a_merged_load_reach_the_target(spark, odd, rows):
+    valid = M.valid_materials(spark, odd)
+    early = valid.filter(F.crc32("MATERIAL_ID") % 2 == 0)
+    where = scratch_path(spark, "test-late")
+    first = MergeTarget(spark, where, "MATERIAL_ID", DATA).merge(early).count()
+    target = MergeTarget(spark, where, "MATERIAL_ID", DATA)
+    assert target.merge(valid).count() == len(_latest(rows)) > first
+    versions = len(target._versions())
+    target.merge(valid)
+    assert len(target._versions()) == versions
+
+
+def test_an_unreadable_record_of_merges_is_an_error(spark, odd):
+    where = scratch_path(spark, "test-broken")
+    target = MergeTarget(spark, where, "MATERIAL_ID", DATA)
+    target.merge(M.valid_materials(spark, odd).limit(20))
+    folder = target._last().removeprefix("file:") + "/merged"
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            with open(f"{folder}/{name}", "wb") as f:
+                f.write(b"deliberately broken for the test")
+            with open(f"{folder}/.{name}.crc", "wb") as f:
+                f.write(b"")
+    with pytest.raises(Exception):
+        target.merge(M.valid_materials(spark, odd))
+
+
+def test_a_stopped_merge_is_done_again(spark, odd):
+    where = scratch_path(spark, "test-stopped")
+    target = MergeTarget(spark, where, "MATERIAL_ID", DATA)
+    valid = M.valid_materials(spark, odd)
+    valid.limit(5).write.parquet(f"{where}/versions/0000000001/target")
+    assert target.current() is None
+    assert target.merge(valid).count() == valid.select("MATERIAL_ID").distinct().count()
+
+
 def test_snapshot_diff_matches_daily_snapshots(spark, odd, rows):
     got = {r.load_date: (r.added, r.changed, r.removed, r.total)
            for r in M.dimension_snapshot_diff(spark, odd).collect()}
