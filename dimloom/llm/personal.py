@@ -210,7 +210,7 @@ def disguise(span: str, kind: str, way: int) -> str:
     return (span[1:], "00" + span[1:])[way % 2]
 
 
-def train(examples: list[str], rounds: int = 80, rate: float = 0.6, ridge: float = 1e-3) -> np.ndarray | None:
+def train(examples: list[str], rounds: int = 80, rate: float = 1.5, ridge: float = 1e-3) -> np.ndarray | None:
     """Weights per kind and feature that maximise the likelihood of the examples' spans.
 
     Each example is a short text.  Its pattern matches are its spans; for most of them a
