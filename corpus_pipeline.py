@@ -23,8 +23,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that repeat each other, the one with the least id; rows of one id stay or go together."""
-    repeats = similar.similar_groups(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    """Of documents that repeat each other, the one with the least id; rows of one id stay or go together.
+
+    Documents repeat each other when their five-word shingles are at least 80% alike."""
+    repeats = similar.similar_groups(docs, 80, width=5).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

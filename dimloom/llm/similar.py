@@ -1,11 +1,12 @@
 """Texts linked by the Jaccard similarity of their word shingles, and the groups they form.
 
-A text's set holds its distinct runs of three words.  Equal sets count as one from the
+A text's set holds its distinct runs of a few words.  Equal sets count as one from the
 start.  What is left is compared in tiles:
 
-1. Each set gets a bitmap, about four bits per shingle, and sixteen min-hash keys.  Sets
-   that share a key meet in a tile.  A pair at the threshold of 0.9 shares none with a
-   probability below 1e-8, and a closer pair less often still.
+1. Each set gets a bitmap, about four bits per shingle, and min-hash keys.  Sets that
+   share a key meet in a tile.  There are as many keys as the threshold needs: a pair
+   right at it shares none with a probability of at most ``MISSED``, and a closer pair
+   less often still.
 2. In a tile, ordered by size, only sets of compatible sizes meet, and the bits one
    bitmap has over the other bound their overlap from above.  Pairs that could reach the
    threshold tie sets to coarse clusters; each tile returns no more ties than sets.
@@ -19,6 +20,8 @@ group and no pair is left out.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,11 +33,21 @@ from dimloom.llm.arrays import groups, mix, slices, window_hashes, word_hashes
 from dimloom.operators.graph import link_components
 from dimloom.session import cut_lineage, scratch_path
 
-SHINGLE_WORDS = 3
-KEYS, ROWS_PER_KEY = 16, 3
+ROWS_PER_KEY = 3
+#: Probability that a pair at the threshold shares no key, at most.
+MISSED = 1e-9
 #: Sets that one tile compares at most, but for the two chunks of a cut one.
 TILE = 4_000
-_FACTORS = np.random.default_rng(31_337).integers(0, 1 << 62, (KEYS * ROWS_PER_KEY, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def keys_for(percent: int) -> int:
+    """How many min-hash keys a threshold needs."""
+    return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** ROWS_PER_KEY)))
+
+
+@functools.cache
+def _factors(keys: int) -> np.ndarray:
+    return np.random.default_rng(31_337).integers(0, 1 << 62, (keys * ROWS_PER_KEY, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -46,19 +59,20 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view("<u8")
 
 
-def set_keys(shingles: np.ndarray) -> np.ndarray:
+def set_keys(shingles: np.ndarray, keys: int) -> np.ndarray:
     """Min-hash keys, each over ``ROWS_PER_KEY`` hash functions."""
-    least = np.array([(shingles * f).min() for f in _FACTORS[:, 0]]) if len(shingles) > 50_000 else (shingles * _FACTORS).min(axis=1)
-    rows = least.reshape(KEYS, ROWS_PER_KEY)
-    total = np.arange(KEYS, dtype=np.uint64)
+    factors = _factors(keys)
+    least = np.array([(shingles * f).min() for f in factors[:, 0]]) if len(shingles) > 50_000 else (shingles * factors).min(axis=1)
+    rows = least.reshape(keys, ROWS_PER_KEY)
+    total = np.arange(keys, dtype=np.uint64)
     for j in range(ROWS_PER_KEY):
         total = mix(total + rows[:, j])
     return total
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text, ascending."""
-    hashes, ends = window_hashes(*word_hashes(column), SHINGLE_WORDS)
+def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of ``width`` words of each text, ascending."""
+    hashes, ends = window_hashes(*word_hashes(column), width)
     for a, b in zip(ends[:-1], ends[1:]):
         yield np.unique(hashes[a:b])
 
@@ -68,17 +82,6 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)]).tobytes()
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        sizes, digests, keys, bits = [], [], [], []
-        for s in shingle_sets(batch.column("text")):
-            sizes.append(len(s))
-            digests.append(set_digest(s) if len(s) else None)
-            keys.append(set_keys(s).view(np.int64) if len(s) else None)
-            bits.append(bitmap(s).tobytes() if len(s) else None)
-        yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())], names=["id", "size", "digest", "keys", "bits"])
-
-
 def _fold(bits: np.ndarray, words: int) -> np.ndarray:
     """Rows of bitmaps at a smaller width: bits that fall together are joined."""
     while bits.shape[1] > words:
@@ -170,19 +173,31 @@ def _links(rows: DataFrame, key: str, percent: int, exact: bool) -> DataFrame:
             .mapInArrow(compare, "left binary, right binary").distinct())
 
 
-def similar_groups(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text", width: int = 3) -> DataFrame:
     """One row per input row: the id, ``n_shingles``, and ``component_id``.
 
-    Words are runs of anything but ASCII white space, with A-Z lowered.  Two texts link
-    when their sets' intersection is at least ``percent`` hundredths of their union;
-    ``component_id`` is the least id reachable over links, the text's own included.  A
-    text of one or two words is one shingle; a text without words, or null, has none and
-    links with nothing.  Ids may repeat: such rows are compared like any others."""
+    Words are runs of anything but ASCII white space, with A-Z lowered; a shingle is
+    ``width`` of them in a row.  Two texts link when their sets' intersection is at least
+    ``percent`` hundredths of their union; ``component_id`` is the least id reachable over
+    links, the text's own included.  A text of fewer words than ``width`` is one shingle; a
+    text without words, or null, has none and links with nothing.  Ids may repeat: such
+    rows are compared like any others."""
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    place = scratch_path(spark, "shingle-sets")
-    source.mapInArrow(_describe, f"id {kind}, size long, digest binary, keys array<long>, bits binary").write.parquet(place)
+    place, n_keys = scratch_path(spark, "shingle-sets"), keys_for(percent)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sizes, digests, keys, bits = [], [], [], []
+            for s in shingle_sets(batch.column("text"), width):
+                sizes.append(len(s))
+                digests.append(set_digest(s) if len(s) else None)
+                keys.append(set_keys(s, n_keys).view(np.int64) if len(s) else None)
+                bits.append(bitmap(s).tobytes() if len(s) else None)
+            yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())], names=["id", "size", "digest", "keys", "bits"])
+
+    source.mapInArrow(describe, f"id {kind}, size long, digest binary, keys array<long>, bits binary").write.parquet(place)
     described = spark.read.parquet(place)
 
     classes = described.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first_id"), F.min("size").alias("size"))
@@ -195,7 +210,7 @@ def similar_groups(docs: DataFrame, percent: int = 90, id_column: str = "doc_id"
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = list(shingle_sets(batch.column("text")))
+            found = list(shingle_sets(batch.column("text"), width))
             yield pa.record_batch([pa.array([set_digest(s) for s in found], pa.binary()), pa.array([len(s) for s in found], pa.int64()), pa.array([bitmap(s).tobytes() for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], names=["digest", "size", "bits", "shingles"])
 
     wanted = coarse.join(classes, "digest").select(F.col("first_id").alias("id")).distinct()

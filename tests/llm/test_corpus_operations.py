@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from dimloom.llm import fingerprints, language, packing, personal, phrases, repair, similar, tokens, transcripts, warc
 from dimloom.llm.pieces import PieceTable
 from dimloom.session import scratch_path
@@ -111,16 +112,16 @@ def test_fingerprints(spark, texts):
         assert abs(r.n_shingles / n - 1) < 0.35
 
 
-def find_groups(texts):
-    """Components of texts with a Jaccard similarity of 0.9 or more, all pairs compared."""
+def find_groups(texts, percent=90, width=3):
+    """Components of texts with a Jaccard similarity of ``percent`` hundredths or more, all pairs compared."""
     sets = []
     for t in texts:
         w = re.findall(r"[^ \t-\r]+", (t or "").lower())
-        sets.append({tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set())
     group = list(range(len(texts)))
     for i, x in enumerate(sets):
         for j in range(i):
-            if x and 100 * len(x & sets[j]) >= 90 * len(x | sets[j]):
+            if x and 100 * len(x & sets[j]) >= percent * len(x | sets[j]):
                 a, b = sorted((group[i], group[j]))
                 group = [a if g == b else g for g in group]
     return [(i, len(x), g) for i, (x, g) in enumerate(zip(sets, group))]
@@ -141,6 +142,19 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, tile):
                 base = edited
     monkeypatch.setattr(similar, "TILE", tile)
     assert sorted(map(tuple, similar.similar_groups(table(spark, made)).collect())) == find_groups(made)
+    assert sorted(map(tuple, similar.similar_groups(table(spark, made), 80, width=5).collect())) == find_groups(made, 80, 5)
+
+
+@pytest.mark.parametrize("percent", [70, 80, 90, 95])
+def test_pairs_at_the_threshold_share_a_key(percent):
+    assert (1 - (percent / 100) ** similar.ROWS_PER_KEY) ** similar.keys_for(percent) <= 1e-9
+
+
+def test_the_corpus_keeps_one_of_documents_four_fifths_alike(spark):
+    """The second text differs from the first in one word: 45 of 55 five-word shingles are shared, but 49 of 55 three-word ones."""
+    words = [f"w{i}" for i in range(54)]
+    docs = table(spark, [" ".join(words), " ".join([*words[:20], "other", *words[21:]]), sentence(random.Random(2), 50)])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [0, 2]
 
 
 def test_phrases_and_proximity(spark, texts):
