@@ -131,7 +131,7 @@ def phrase_windows(items: pa.Table, width: int) -> tuple[list[str | None], np.nd
 def find(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 0, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """Texts of the index that hold windows of the items, with the places.
 
-    One row per text and block of items: ``text_key`` (its place in the index),
+    One row per text and block of items: ``run`` and ``place`` (where the index has it),
     ``doc_id``, ``hits``, an array of ``item_id, first, length, shift`` in order of
     ``first``, a word position in the text.  ``shift`` 0 is an exact phrase; up to
     ``slop``, words stand close to their places.  No row for a text without a hit."""
@@ -161,24 +161,25 @@ def find(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 0, id_
                     cut = np.append(np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])), len(text))
                     own = text[cut[:-1]]
                     found = pa.StructArray.from_arrays([pa.array([names[i] for i in which], pa.string()), pa.array(at), pa.array(length), pa.array(shift)], names=["item_id", "first", "length", "shift"])
-                    keys = batch.column("run")[row].as_py() * (1 << 20) + own
-                    yield pa.record_batch([pa.array(keys), _ids(batch.column("ids")[row].as_py()).take(pa.array(own)), pa.ListArray.from_arrays(pa.array(cut, pa.int32()), found)], names=["text_key", "doc_id", "hits"])
+                    run = np.full(len(own), batch.column("run")[row].as_py())
+                    yield pa.record_batch([pa.array(run), pa.array(own), _ids(batch.column("ids")[row].as_py()).take(pa.array(own)), pa.ListArray.from_arrays(pa.array(cut, pa.int32()), found)], names=["run", "place", "doc_id", "hits"])
 
-        hits = index.mapInArrow(search, "text_key long, doc_id long, hits array<struct<item_id: string, first: long, length: long, shift: long>>")
+        hits = index.mapInArrow(search, "run long, place long, doc_id long, hits array<struct<item_id: string, first: long, length: long, shift: long>>")
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
 def indexed_texts(index: DataFrame) -> DataFrame:
-    """Every text of the index: ``text_key, doc_id, n_words``."""
+    """Every text of the index: ``run, place, doc_id, n_words``."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 n = np.diff(np.frombuffer(batch.column("words")[row].as_buffer(), "<u4").astype(np.int64))
-                yield pa.record_batch([pa.array(batch.column("run")[row].as_py() * (1 << 20) + np.arange(len(n))), _ids(batch.column("ids")[row].as_py()), pa.array(n)], names=["text_key", "doc_id", "n_words"])
+                run = np.full(len(n), batch.column("run")[row].as_py())
+                yield pa.record_batch([pa.array(run), pa.array(np.arange(len(n))), _ids(batch.column("ids")[row].as_py()), pa.array(n)], names=["run", "place", "doc_id", "n_words"])
 
-    return index.select("run", "ids", "words").mapInArrow(texts, "text_key long, doc_id long, n_words long")
+    return index.select("run", "ids", "words").mapInArrow(texts, "run long, place long, doc_id long, n_words long")
 
 
 def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, width: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
@@ -192,9 +193,9 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, width:
     places = F.array_sort(F.transform(F.flatten(F.collect_list("hits")), lambda h: F.struct(h["first"].alias("first"), (h["first"] + h["length"]).alias("end"), h["item_id"].alias("item_id"))))
     start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
     covered = F.aggregate("places", start, lambda s, p: F.struct(F.greatest(s["end"], p["end"]).alias("end"), (s["n"] + F.greatest(F.lit(0), p["end"] - F.greatest(s["end"], p["first"]))).alias("n")), lambda s: s["n"])
-    per_text = hits.groupBy("text_key").agg(places.alias("places")).select(
-        "text_key", covered.alias("n_hit"), F.array_sort(F.array_distinct("places.item_id")).alias("items"))
-    return indexed_texts(index).join(per_text, "text_key", "left").select(
+    per_text = hits.groupBy("run", "place").agg(places.alias("places")).select(
+        "run", "place", covered.alias("n_hit"), F.array_sort(F.array_distinct("places.item_id")).alias("items"))
+    return indexed_texts(index).join(per_text, ["run", "place"], "left").select(
         F.col("doc_id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

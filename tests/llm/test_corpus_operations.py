@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimloom.llm import fingerprints, language, packing, personal, phrases, repair, similar, tokens, transcripts, warc
@@ -173,6 +174,16 @@ def test_phrases_and_proximity(spark, texts):
     assert [i for i, r in got.items() if r.contaminated and i < n] == []
 
 
+def test_phrases_in_an_index_of_very_many_partitions(spark):
+    """The runs are numbered as those of the last partition that Spark can have."""
+    index = phrases.build_index(table(spark, ["one two", "two three"]).coalesce(1), scratch_path(spark, "test-far-index"))
+    far = index.withColumn("run", F.col("run") + F.lit((2**31 - 1) << 32))
+    items = spark.createDataFrame([("a", "three")], "item_id string, text string")
+    found = {(r.run, r.place, r.doc_id) for r in phrases.find(far, items).collect()}
+    texts = {(r.run, r.place, r.doc_id) for r in phrases.indexed_texts(far).collect()}
+    assert len(texts) == 2 and len(found) == 1 and found < texts and {d for _, _, d in found} == {1}
+
+
 def test_archives_hold_each_payload_once(spark):
     pages = [(5, "u5", "same"), (2, "u2", "same"), (9, None, None), (1, "u\r\n1", ""), (7, "u7", "é\r\n\r\nx"), (None, "u0", "same")]
     folder = scratch_path(spark, "test-archives")
