@@ -47,12 +47,13 @@ class MergeTarget:
     The folder holds numbered versions.  Each has ``target`` (the winners, including
     deletion-flagged ones, so that an older version arriving later cannot bring a
     deleted key back) and ``merged``, written last, which records what the target
-    contains: the rows of every load, and the ids of merged batches.  A version without
-    a complete record is ignored, so a merge that was stopped is simply done again.  A
-    load is merged again only when it has more rows than recorded, so rows that arrive
-    late reach the target and a rerun changes nothing."""
+    contains: the rows of every load and a digest of them that does not depend on their
+    order, and the ids of merged batches.  A version without a complete record is ignored,
+    so a merge that was stopped is simply done again.  A load is merged again when its
+    rows are no longer those recorded, so late and corrected rows reach the target and a
+    rerun changes nothing."""
 
-    _MERGED = "load date, rows long, batch_id long"
+    _MERGED = "load date, rows long, digest decimal(38,0), batch_id long"
 
     def __init__(self, spark: SparkSession, state_dir: str, key: str, data_cols: Sequence[str],
                  date_col: str = "CHANGED_DATE", load_col: str = "_load_date"):
@@ -77,7 +78,7 @@ class MergeTarget:
         return f"{self.dir}/versions/{max(complete):010d}" if complete else None
 
     def merged(self) -> DataFrame:
-        """What the target contains: ``load, rows`` per load date, or ``batch_id`` per batch."""
+        """What the target contains: ``load, rows, digest`` per load date, or ``batch_id`` per batch."""
         last = self._last()
         if last is None:
             return self.spark.createDataFrame([], self._MERGED)
@@ -91,31 +92,57 @@ class MergeTarget:
         """Merge one micro-batch; a batch id merged before is skipped."""
         merged = self.merged()
         if merged.filter(F.col("batch_id") == batch_id).isEmpty():
-            new = self.spark.createDataFrame([(None, None, int(batch_id))], self._MERGED)
+            new = self.spark.createDataFrame([(None, None, None, int(batch_id))], self._MERGED)
             self._write_version(rows, merged.unionByName(new))
 
-    def _write_version(self, incoming_rows: DataFrame, merged: DataFrame) -> None:
-        keep = [self.key] + [c for c in self.data_cols if c != self.key] + [self.date_col, self.load_col, "_source_file"]
+    def _write_version(self, incoming_rows: DataFrame, merged: DataFrame, anew: bool = False) -> None:
+        keep = self._kept()
         incoming = incoming_rows.select(*[_q(c) for c in keep])
-        cur = self.current()
+        cur = None if anew else self.current()
         union = incoming if cur is None else cur.select(*[_q(c) for c in keep]).unionByName(incoming)
         version = f"{self.dir}/versions/{max(self._versions(), default=0) + 1:010d}"
         pick_latest(union, self.key, self.data_cols, self.date_col).write.parquet(f"{version}/target")
         merged.coalesce(1).write.parquet(f"{version}/merged")
 
-    def merge(self, rows: DataFrame) -> DataFrame | None:
-        """Merge every load of ``rows`` that has rows not merged before; return the new target."""
-        given = rows.groupBy(_q(self.load_col).alias("load")).agg(F.count("*").alias("rows"))
+    def _kept(self) -> list[str]:
+        return [self.key] + [c for c in self.data_cols if c != self.key] + [self.date_col, self.load_col, "_source_file"]
+
+    def _mark(self) -> Column:
+        """A hash of a row; nulls count by their place."""
+        columns = [_q(c) for c in self._kept()]
+        return F.xxhash64(*columns, F.array(*[c.isNull() for c in columns]))
+
+    def _lost_winners(self, rows: DataFrame, loads: DataFrame) -> bool:
+        """Whether the target holds a row of these loads that ``rows`` no longer has."""
+        old = self.current().join(loads, _q(self.load_col).eqNullSafe(F.col("_load")), "left_semi")
+        return not old.select(self._mark().alias("_mark")).join(rows.select(self._mark().alias("_mark")), "_mark", "left_anti").isEmpty()
+
+    def merge(self, rows: DataFrame, whole: bool = False) -> DataFrame | None:
+        """Merge every load of ``rows`` that is new or has changed; return the new target.
+
+        ``rows`` must hold all rows of each load in it, and with ``whole`` all loads there
+        are.  If a row that had won is gone, its key's next best row may be in any load:
+        with ``whole`` the target is then made anew from ``rows``, else it is an error."""
+        digest = F.sum(self._mark().cast("decimal(20,0)")).cast("decimal(38,0)")
+        given = {r["load"]: (r["rows"], r["digest"]) for r in rows.groupBy(_q(self.load_col).alias("load")).agg(F.count("*").alias("rows"), digest.alias("digest")).collect()}  # one row per load day
         merged = self.merged()
-        known = merged.select("load", F.col("rows").alias("had")).filter("had is not null")
-        compared = given.join(known, given["load"].eqNullSafe(known["load"]), "left").select(given["load"], "rows", "had")
-        more = compared.filter(F.col("had").isNull() | (F.col("rows") > F.col("had"))).select("load", "rows").collect()  # one row per load day
-        if not more:
+        known = {r["load"]: (r["rows"], r["digest"]) for r in merged.filter("rows is not null").collect()}
+        new = [k for k, v in given.items() if known.get(k) != v]
+        gone = [k for k in known if k not in given] if whole else []
+        if not new and not gone:
+            return self.current()
+        altered = [(k,) for k in [*new, *gone] if k in known]
+        anew = bool(altered) and self._lost_winners(rows, self.spark.createDataFrame(altered, "_load date"))
+        if anew and not whole:
+            raise ValueError("a merged load has lost rows that are in the target; merge all loads together, with whole=True")
+        record = self.spark.createDataFrame([(k, *given[k], None) for k in (given if anew else new)], self._MERGED)
+        if anew:
+            self._write_version(rows, record, anew=True)
             return self.current()
-        new = self.spark.createDataFrame([(r["load"], r["rows"], None) for r in more], self._MERGED)
-        pending = rows.join(new.select(F.col("load").alias("_pending")), _q(self.load_col).eqNullSafe(F.col("_pending")), "left_semi")
-        kept = merged.join(new.select(F.col("load").alias("_again")), F.col("load").eqNullSafe(F.col("_again")) & F.col("batch_id").isNull(), "left_anti")
-        self._write_version(pending, kept.unionByName(new))
+        touched = self.spark.createDataFrame([(k,) for k in [*new, *gone]], "_load date")
+        pending = rows.join(touched, _q(self.load_col).eqNullSafe(F.col("_load")), "left_semi")
+        kept = merged.join(touched, F.col("load").eqNullSafe(F.col("_load")) & F.col("batch_id").isNull(), "left_anti")
+        self._write_version(pending, kept.unionByName(record))
         return self.current()
 
 

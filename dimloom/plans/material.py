@@ -182,11 +182,11 @@ def not_deleted(df: DataFrame) -> DataFrame:
 
 
 def merge_material_loads(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Merge every not yet merged load of bronze z_material into the target under ``state_dir``.
+    """Bring the target under ``state_dir`` to the state of bronze z_material, which holds every load.
 
     Returns the current materials (deletion-flagged winners removed)."""
     target = MergeTarget(spark, state_dir, KEY, DATA_COLS)
-    merged = target.merge(valid_materials(spark, data_dir))
+    merged = target.merge(valid_materials(spark, data_dir), whole=True)
     if merged is None:
         return spark.createDataFrame([], valid_materials(spark, data_dir).select(*OUT_VERSION_COLS).schema)
     return not_deleted(merged).select(*OUT_VERSION_COLS)
@@ -196,7 +196,7 @@ def material_current_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current material table after merging every daily load.
 
     The target belongs to the source folder and is kept between runs, so a rerun merges
-    only loads with new rows."""
+    only loads that are new or have changed."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return merge_material_loads(spark, data_dir, state_path(spark, f"material_current/{source}"))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimloom import spec as S
-from dimloom.operators.versions import MergeTarget
+from dimloom.operators.versions import MergeTarget, pick_latest
 from dimloom.plans import material as M
 from dimloom.session import scratch_path
 
@@ -110,6 +110,21 @@ def test_late_rows_of_a_merged_load_reach_the_target(spark, odd, rows):
     assert len(target._versions()) == versions
 
 
+def test_corrected_and_replaced_loads_reach_the_target(spark, odd):
+    """Corrections keep the row count; a lost load takes its winners along."""
+    valid = M.valid_materials(spark, odd)
+    target = MergeTarget(spark, scratch_path(spark, "test-corrected"), "MATERIAL_ID", DATA)
+    target.merge(valid, whole=True)
+    last = valid.agg(F.max("_load_date")).first()[0]
+    corrected = valid.withColumn("MATERIAL_DESC", F.when(F.col("_load_date") == last, "corrected").otherwise(F.col("MATERIAL_DESC")))
+    for rows in (corrected, corrected.filter(F.col("_load_date") < last), valid.limit(0)):
+        expected = {tuple(r) for r in pick_latest(rows, "MATERIAL_ID", DATA).select(*DATA, "CHANGED_DATE").collect()}
+        assert {tuple(r) for r in target.merge(rows, whole=True).select(*DATA, "CHANGED_DATE").collect()} == expected
+    target.merge(valid)
+    with pytest.raises(ValueError):
+        target.merge(corrected.filter(F.col("_load_date") == last))
+
+
 def test_an_unreadable_record_of_merges_is_an_error(spark, odd):
     where = scratch_path(spark, "test-broken")
     target = MergeTarget(spark, where, "MATERIAL_ID", DATA)
