@@ -1,8 +1,9 @@
 """A corpus made ready for training, stage by stage.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of
-tables; it returns documents of the same columns, and the last one their packing.  Stages
-that remove documents do so by id, so rows without an id are always kept.
+tables; it returns documents of the same columns, and the last one their packing.  The
+language stage looks at each row alone; the other stages that remove documents do so by id,
+so they always keep rows without an id.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from dimloom.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts that are null or hold no letter go."""
-    found = language.predict(docs, language.fit(docs))
-    rejected = found.filter(F.col("lang_pred") == language.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Documents in a language that the labelled ones teach; texts that are null or hold no letter go.
+
+    Without any label all texts with a letter stay."""
+    return language.keep_known(docs, language.fit(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,8 +106,8 @@ def fit(docs: DataFrame, max_docs_per_language: int = 5_000, id_column: str = "d
     return LanguageModel(languages, np.vstack([weights, np.zeros(len(languages))]).astype(np.float32))
 
 
-def score_texts(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its posterior probability under equal priors."""
+def likelihoods(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The log likelihood of each text under each language, and how many n-grams it has."""
     buckets, ends = ngram_buckets(column)
     n = np.zeros(len(column))
     total = np.zeros((len(column), len(model.languages)))
@@ -116,6 +116,12 @@ def score_texts(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.n
         if len(full):
             total[full] += np.add.reduceat(model.weights[b], ends[full], axis=0, dtype=np.float64)
             n[full] += np.add.reduceat((b < BUCKETS).astype(np.int64), ends[full])
+    return total, n
+
+
+def score_texts(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The likeliest language of each text and its posterior probability under equal priors."""
+    total, n = likelihoods(model, column)
     if not model.languages:
         return [UNDETERMINED] * len(column), np.zeros(len(column))
     best = total.argmax(axis=1)
@@ -124,6 +130,28 @@ def score_texts(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.n
     return [model.languages[i] if k else UNDETERMINED for i, k in zip(best, n)], score
 
 
+def is_known(model: LanguageModel, column: pa.Array) -> np.ndarray:
+    """Whether each text is in a language of the model.
+
+    It is not if its n-grams are less likely under every language than if all buckets were
+    equally likely, as with letters that none of the languages use.  Close languages are
+    not told apart by this, so a text is kept when in doubt.  A text without a letter is
+    in no language; a model without languages knows all others."""
+    total, n = likelihoods(model, column)
+    return (n > 0) & (total.max(axis=1) >= -n * np.log(BUCKETS) if model.languages else True)
+
+
+def keep_known(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows whose text is in a language of the model, by the rule of ``is_known``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            yield batch.filter(pa.array(is_known(shared.value, batch.column(text_column))))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``lang_pred`` and ``score`` from 0 to 1.
 

@@ -93,6 +93,17 @@ def test_language_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(docs, unlabelled).collect()} == {"und"}
 
 
+def test_the_corpus_keeps_held_out_texts_of_known_languages(spark):
+    """Invented languages; the last text has letters that no labelled one uses."""
+    rng = random.Random(3)
+    made = [" ".join(rng.choice(WORDS) + ("ung", "ción")[i % 2] for _ in range(20)) for i in range(200)] + [None, "12 !", "это другой язык"]
+    labels = [("de", "es")[i % 2] if i < 100 else None for i in range(203)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, made, lang=labels), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(200))
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, made, lang=[None] * 203), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(200), 202]
+
+
 def test_fingerprints(spark, texts):
     near = [t and t + " more words" for t in texts]
     made = fingerprints.with_fingerprints(table(spark, texts, other=near), {"text": "a", "other": "b"}, ["doc_id"], {"alike": ("text", "other")})
