@@ -27,7 +27,7 @@ from dimloom.llm.arrays import slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens of a span at most.
-MAX_TOKENS = 14
+MAX_TOKENS = 24
 #: A span is added where the field gives it at least this probability.
 CONFIDENCE = 0.9
 
@@ -40,8 +40,13 @@ _DIGIT = re.compile(r"[0-9]")
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 #: Seven digits with little between them, or an at sign.
 _NOTICED = re.compile(r"[0-9](?:[^\w\n]{0,3}[0-9]){6,}|@")
-#: The words "at" and "dot" close together.
-_SPELLED = re.compile(r"\b[aA][tT]\b(?=.{1,40}\b[dD][oO][tT]\b)")
+#: The word "at" before a name with dots, or with the word "dot" soon after it.
+_SPELLED = re.compile(r"\b[aA][tT]\b(?=[^\w\n]{0,3}[A-Za-z0-9-]+\.[A-Za-z0-9]|.{1,40}\b[dD][oO][tT]\b)")
+#: Four short numbers with dots between them, whatever stands around the dots.
+_FOUR = re.compile(r"[0-9]{1,3}(?:[^\w\n]{0,2}(?:\.|\b[dD][oO][tT]\b)[^\w\n]{0,2}[0-9]{1,3}){3}(?![0-9])")
+
+#: A dot, as a sign or a word, with more of the name behind it.
+_GOES_ON = re.compile(r"\.\w|[^\w\n]{0,2}\b[dD][oO][tT]\b")
 
 Span = tuple[int, int, str]
 
@@ -95,11 +100,12 @@ def span_features(text: str, start: int, end: int) -> list[int]:
         not span[0].isalnum() and span[0] not in "+(", not span[-1].isalnum(),
         len(words) > 5, marked and words[0] in ("at", "dot"), marked and words[-1] in ("at", "dot"), marked and " " in re.sub(r" ?\W? ?\b(?:at|dot)\b ?\W? ?", "", span, flags=re.I),
         "." in span, "-" in span, " " in span, "[" in span or "/" in span,
+        before == "." and text[max(0, start - 2) : start - 1].isalnum(), bool(_GOES_ON.match(text, end)),
     ]
     return [i for i, h in enumerate(holds) if h]
 
 
-FEATURES = 34
+FEATURES = 36
 
 
 def _log_sum(values: list[float]) -> float:
@@ -125,7 +131,7 @@ class Stretch:
                 if any(s < b and a < e for s, e, _ in taken) or "\n" in text[a:b]:
                     break
                 span = text[a:b]
-                if text[b - 1].isalnum() and (len(_DIGIT.findall(span)) >= 7 or (j > i and ("@" in span or re.search(r"\bat\b", span, re.I)))):
+                if text[b - 1].isalnum() and (len(_DIGIT.findall(span)) >= 7 or (j > i and ("@" in span or re.search(r"\bat\b", span, re.I))) or (span[0].isdigit() and _FOUR.fullmatch(span))):
                     self.first.append(i)
                     self.last.append(j)
                     row = np.zeros(FEATURES)
@@ -178,10 +184,7 @@ class Stretch:
 
 
 def _noticed(text: str) -> list[re.Match]:
-    found = [*_NOTICED.finditer(text)]
-    if any(w in text for w in ("dot", "DOT", "Dot")):
-        found = sorted([*found, *_SPELLED.finditer(text)], key=lambda m: m.start())
-    return found
+    return sorted((m for p in (_NOTICED, _SPELLED, _FOUR) for m in p.finditer(text)), key=lambda m: m.start())
 
 
 def stretches(text: str) -> list[tuple[int, int]]:

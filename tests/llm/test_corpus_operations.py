@@ -226,6 +226,16 @@ def test_personal_data(spark):
     assert personal.fit(table(spark, ["nothing here", None])) is None
 
 
+@pytest.mark.parametrize("kind, data", [("email", "jo@example.com"), ("email", "jo.1@mail1.example.com"), ("ip", "10.0.0.7"), ("ip", "192.168.10.20"), ("card", "4539 1488 0343 6467"), ("phone", "+1 (132) 555-1234")])
+def test_every_disguised_form_is_a_candidate(kind, data):
+    """Addresses and numbers are made up for the test."""
+    for way in range(12):
+        form = personal.disguise(data, kind, way)
+        text = f"we had {form} in there"
+        found = [personal.Stretch(text, a, b) for a, b in personal.stretches(text)]
+        assert form in {text[s.tokens[i][0] : s.tokens[j][1]] for s in found for i, j in zip(s.first, s.last)}
+
+
 def test_packing_keeps_conflicts_apart(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice([None, 0, 1, 30, 99, 100, 250]), "hot" if i % 3 == 0 else rng.choice([None, "a", "b"]), str(i // 4)) for i in range(400)]
