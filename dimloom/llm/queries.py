@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import language, packing, personal, phrases, repair, similar, tokens, warc
+from dimloom.llm import classes, language, packing, personal, phrases, repair, similar, tokens, warc
 from dimloom.session import scratch_path
 from dimloom.sources.tables import read_table
 
@@ -84,3 +84,12 @@ def packed(docs: DataFrame, capacity: int = 2048) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packed(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under word classes and under word frequencies, with every seventh held out of the fitting."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = classes.fit(docs.filter(~held_out))
+    scored = classes.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
