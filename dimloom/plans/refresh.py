@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dimloom import spec as S
 from dimloom.plans import landing as PL
 from dimloom.plans import silver as PS
+from dimloom.session import cut_lineage
 from dimloom.sources import landing as L
 from dimloom.sources.tables import with_scan_row_id
 
@@ -62,11 +63,12 @@ def refresh(landing: DataFrame, tables: Sequence[S.TableSpec] = S.DEFAULT_SPECS,
     )
     names = spark.createDataFrame([(t.name,) for t in tables], "table_name string")
     out = names.join(reduce(DataFrame.unionByName, counts), "table_name", "left").join(q, "table_name", "left")
-    return out.select(
+    # The figures are those of this run, so they are counted before it ends.
+    return cut_lineage(out.select(
         "table_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("bronze_rows", "silver_rows", "bad_rows", "duplicate_rows")],
-    )
+    ))
 
 
 def daily_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 ``read_table`` reads a Parquet table from a folder of tables.  ``with_row_id``
 adds a stable physical row identity taken from the file scan (file path and row
 position), which survives executor loss because it is derived from the data, not
-from task scheduling.  ``materialize`` replaces a catalog table in full and sets
-its comment and properties.
+from task scheduling.  ``materialize`` replaces a catalog table in full, without disturbing
+those who still read its former rows, and sets its comment and properties.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,10 @@ def _quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _quote_text(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def materialize(
     df: DataFrame,
     name: str,
@@ -76,25 +82,30 @@ def materialize(
     fmt: str = "parquet",
     location: str | None = None,
 ) -> DataFrame:
-    """Replace table ``database.name`` in full with ``df`` and return the stored table.
-
-    The table is external, at ``location`` or at ``<warehouse>/<database>.db/<name>``,
-    so a rerun in a new session replaces the same files.  An overwrite drops table
-    properties, so comment and properties are set after every write.  The overwrite
-    is not atomic: a reader during the write may see a partial table."""
+    """Replace table ``database.name`` in full with ``df`` and return the stored rows.
+
+    Each replacement is written to a fresh folder below ``location`` (or below
+    ``<warehouse>/<database>.db/<name>``); only then is the catalog table pointed at it.
+    A reader sees the old rows or the new ones, never a part, and results that read the
+    old rows stay readable, as their files are kept.  Folders that no reader needs any
+    more are left for the table's owner to remove.  While the columns stay the same the
+    table exists throughout.  A managed table of that name is refused, because replacing
+    it would delete its files."""
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote_ident(database)}")
     fq = f"{_quote_ident(database)}.{_quote_ident(name)}"
-    path = location or f"{warehouse_root(spark)}/{database}.db/{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {fq}")
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(f"{database}.{name}")
+    if spark.catalog.tableExists(fq) and spark.catalog.getTable(fq).tableType == "MANAGED":
+        raise ValueError(f"table {database}.{name} is managed by the catalog and is not replaced")
+    path = f"{location or f'{warehouse_root(spark)}/{database}.db/{name}'}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    if spark.catalog.tableExists(fq) and spark.table(fq).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {fq} SET LOCATION {_quote_text(path)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {fq}")
+        spark.catalog.createTable(fq, path=path, source=fmt, schema=df.schema)
     if comment:
-        esc = comment.replace("'", "\\'")
-        spark.sql(f"COMMENT ON TABLE {fq} IS '{esc}'")
+        spark.sql(f"COMMENT ON TABLE {fq} IS {_quote_text(comment)}")
     if properties:
-        props = ", ".join(
-            "'{}'='{}'".format(k.replace("'", "\\'"), str(v).replace("'", "\\'"))
-            for k, v in properties.items()
-        )
+        props = ", ".join(f"{_quote_text(k)}={_quote_text(v)}" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ({props})")
-    return spark.table(fq)
+    return spark.read.format(fmt).schema(df.schema).load(path)
