@@ -67,15 +67,16 @@ def best_fit(lengths: list[int], masks: list[int], capacity: int) -> list[tuple[
     return placed
 
 
-def pack(texts: DataFrame, capacity: int, id_column: str = "doc_id", length_column: str = "n_tokens", conflicts: tuple[str, ...] = ("source", "cluster")) -> DataFrame:
+def pack(texts: DataFrame, capacity: int, id_column: str = "doc_id", length_column: str = "n_tokens", conflicts: tuple[str, ...] = ("source", "cluster"), n_texts: int | None = None) -> DataFrame:
     """One row per piece of a text: ``bin``, the id, ``first`` and ``length`` in tokens, and ``position`` in the bin.
 
     No bin exceeds ``capacity``, and no two texts of a bin share a value of a ``conflicts``
     column; a null conflicts with nothing.  Every token of every text is in one piece.
-    Texts of no length, or null, are in none.  Ids may repeat."""
+    Texts of no length, or null, are in none.  Ids may repeat.  Pass ``n_texts``, the number
+    of rows, where the lengths are costly to work out, as they are otherwise needed twice."""
     rows = texts.select(F.col(id_column).alias("id"), F.coalesce(F.col(length_column), F.lit(0)).cast("long").alias("length"), *[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(conflicts)])
     kind = rows.schema["id"].dataType.simpleString()
-    shards = max(1, math.ceil(texts.count() / SHARD_TEXTS))
+    shards = max(1, math.ceil((texts.count() if n_texts is None else n_texts) / SHARD_TEXTS))
     names = ["bin", id_column, "first", "length", "position"]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -289,7 +289,7 @@ def fit(docs: DataFrame, max_examples: int = 200, text_column: str = "text") ->
     return train([r["example"] for r in rows])
 
 
-def personal_spans(docs: DataFrame, weights: np.ndarray | None, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def personal_spans(docs: DataFrame, weights: np.ndarray | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``base`` and ``spans``, arrays of ``first, last, kind``.
 
     ``base`` holds the pattern matches, ``spans`` those and the added ones; places are in
@@ -305,12 +305,24 @@ def personal_spans(docs: DataFrame, weights: np.ndarray | None, id_column: str =
                 base.append([{"first": s, "last": e, "kind": k} for s, e, k in a])
                 spans.append([{"first": s, "last": e, "kind": k} for s, e, k in b])
                 texts.append(redact(text, b) if b else text)
-            yield pa.record_batch([batch.column("id"), *(batch.column(c) for c in keep), pa.array(base, span), pa.array(spans, span), pa.array(texts, pa.string())], names=[id_column, *keep, "base", "spans", "redacted"])
+            yield pa.record_batch([batch.column("id"), pa.array(base, span), pa.array(spans, span), pa.array(texts, pa.string())], names=["id", "base", "spans", "redacted"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *keep)
-    kinds = [f"`{id_column}` {rows.schema['id'].dataType.simpleString()}", *(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)]
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     spans = "array<struct<first: long, last: long, kind: string>>"
-    return rows.mapInArrow(search, ", ".join([*kinds, f"base {spans}", f"spans {spans}", "redacted string"]))
+    found = rows.mapInArrow(search, f"id {rows.schema['id'].dataType.simpleString()}, base {spans}, spans {spans}, redacted string")
+    return found.withColumnRenamed("id", id_column)
+
+
+def redact_texts(docs: DataFrame, weights: np.ndarray | None, text_column: str = "text") -> DataFrame:
+    """The same rows and columns, with each span of the text replaced by its kind in angle brackets."""
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            column = batch.schema.get_field_index(text_column)
+            texts = [redact(t, find_spans(t, weights)[1]) if t else t for t in batch.column(column).to_pylist()]
+            yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.types[column]))
+
+    return docs.mapInArrow(replace, docs.schema)
 
 
 def redact(text: str, spans: list[Span]) -> str:

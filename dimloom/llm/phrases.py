@@ -50,7 +50,8 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
             run += 1
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows.mapInArrow(index, _INDEX).write.mode("errorifexists").parquet(path)
+    # Small row groups let the tasks that search share a file, with a few runs in memory each.
+    rows.mapInArrow(index, _INDEX).write.mode("errorifexists").option("parquet.block.size", 16 << 20).parquet(path)
     return docs.sparkSession.read.schema(_INDEX).parquet(path)
 
 

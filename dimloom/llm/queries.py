@@ -75,10 +75,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Documents in sequences of ``capacity`` tokens, an end token after each; no two of a source or of equal text share one."""
-    rows = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
-    lengths = tokens.count_tokens(rows, byte_vocabulary(), keep=("source", "cluster")).withColumn("n_tokens", F.col("n_tokens") + 1)
-    return packing.pack(lengths, capacity)
+    """Documents in sequences of ``capacity`` tokens, an end token after each.
+
+    No two of equal text share one, nor two of one ``source`` where there is such a column."""
+    conflicts = ("source", "cluster") if "source" in docs.columns else ("cluster",)
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("cluster"), *conflicts[:-1])
+    lengths = tokens.count_tokens(rows, byte_vocabulary(), keep=conflicts).withColumn("n_tokens", F.col("n_tokens") + 1)
+    return packing.pack(lengths, capacity, conflicts=conflicts, n_texts=docs.count())
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ start.  What is left is compared in tiles:
    less often still.
 2. In a tile, ordered by size, only sets of compatible sizes meet, and the bits one
    bitmap has over the other bound their overlap from above.  Pairs that could reach the
-   threshold tie sets to coarse clusters; each tile returns no more ties than sets.
+   threshold tie sets to coarse clusters; each tile returns no more ties than sets.  Keys
+   that the same sets share make one tile.
 3. Only the texts of coarse clusters are read again.  Within a cluster the same bound
    comes first, then the sorted shingle arrays are intersected exactly.
 
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.arrays import groups, mix, slices, window_hashes, word_hashes
+from dimloom.llm.marks import chosen_marks, passes
 from dimloom.operators.graph import link_components
 from dimloom.session import cut_lineage, scratch_path
 
@@ -90,16 +92,16 @@ def _fold(bits: np.ndarray, words: int) -> np.ndarray:
     return bits
 
 
-def tile_links(sizes: np.ndarray, bits: list[bytes], percent: int, exact: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
-    """Links of a tile's sets, without those that earlier ones already imply.
+def tile_groups(sizes: np.ndarray, bits: list[bytes], percent: int, exact: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """The group of each of a tile's sets, as a number below their count.
 
-    ``sizes`` ascend.  A pair links if its bitmaps let it reach ``percent`` and, where
-    given, ``exact(i, candidates)`` confirms it.  At most one link fewer than sets is
-    returned; it joins the same sets as all links together."""
+    ``sizes`` ascend.  Two sets link if their bitmaps let them reach ``percent`` and, where
+    given, ``exact(i, candidates)`` confirms it.  Pairs that earlier links have joined
+    already are not compared."""
     n = len(sizes)
     widths = np.array([len(b) // 8 for b in bits])
     last = np.searchsorted(sizes * percent, sizes * 100, "right")  # sizes beyond it are too large to link
-    group, out = np.arange(n), []
+    group = np.arange(n)
     for width in np.unique(widths):
         # Sets of this width, and the wider ones that the largest of them can still reach.
         own = np.flatnonzero(widths == width)
@@ -119,39 +121,34 @@ def tile_links(sizes: np.ndarray, bits: list[bytes], percent: int, exact: Callab
                 near = near[exact(i, near)]
             for j in near.tolist():
                 if group[j] != group[i]:
-                    out.append((i, j))
                     group[group == group[j]] = group[i]
-    return out
+    return group
 
 
-def _in_tiles(rows: DataFrame, key: str, percent: int) -> DataFrame:
-    """The rows with a column ``tile``: sets of one key that could link share one at least.
+def _in_tiles(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows of each ``key`` with a column ``tile``: sets of one key that could link share one at least.
 
-    Rows have ``size``.  A key with one row gets none."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1")
+    Rows have ``key``, ``node``, ``size`` and ``members``, the number of rows of their key."""
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))).cast("long")
     chunks = F.ceil(F.col("members") / TILE)
-    chunk = F.pmod(F.xxhash64("digest"), chunks)
+    chunk = F.pmod(F.xxhash64("node"), chunks)
     # Of a cut tile: this chunk with each of its own band, of the next band and of the one before.
     tile = F.when(chunks == 1, F.array(F.struct(F.lit(-9).cast("long").alias("band"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")))).otherwise(
         F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), chunks - 1), lambda c: F.array(
             F.struct((2 * band).alias("band"), F.least(chunk, c).alias("a"), F.greatest(chunk, c).alias("b")),
             F.struct((2 * band + 1).alias("band"), chunk.alias("a"), c.alias("b")),
             F.struct((2 * band - 1).alias("band"), c.alias("a"), chunk.alias("b"))))))
-    return rows.join(counts, key).withColumn("tile", F.explode(tile)).drop("members")
+    return rows.withColumn("tile", F.explode(tile)).drop("members")
 
 
-def _links(rows: DataFrame, key: str, percent: int, exact: bool) -> DataFrame:
-    """Links between the digests of each tile's sets."""
+def _links(tiled: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Links between the sets of each tile: ``left`` and ``right``, the least set of those it joins."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left: list[bytes] = []
-        right: list[bytes] = []
         for tile in groups(batches, ["key", "band", "a", "b"]):
             if len(tile) < 2:
                 continue
-            digests = tile.column("digest").to_pylist()
-            confirm = None
+            nodes, confirm = tile.column("node").to_numpy(), None
             if exact:
                 sets = [np.frombuffer(x, "<u8") for x in tile.column("shingles").to_pylist()]
 
@@ -159,18 +156,16 @@ def _links(rows: DataFrame, key: str, percent: int, exact: bool) -> DataFrame:
                     shared = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for j in near])
                     return 100 * shared >= percent * (len(sets[i]) + np.array([len(sets[j]) for j in near]) - shared)
 
-            for i, j in tile_links(tile.column("size").to_numpy(), tile.column("bits").to_pylist(), percent, confirm):
-                left.append(digests[i])
-                right.append(digests[j])
-            if len(left) > 10_000:
-                yield pa.record_batch([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["left", "right"])
-                left, right = [], []
-        yield pa.record_batch([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["left", "right"])
+            group = tile_groups(tile.column("size").to_numpy(), tile.column("bits").to_pylist(), percent, confirm)
+            least = np.full(len(group), np.iinfo(np.int64).max)
+            np.minimum.at(least, group, nodes)
+            tied = nodes != least[group]
+            yield pa.record_batch([pa.array(least[group][tied]), pa.array(nodes[tied])], names=["left", "right"])
 
-    columns = ["size", "digest", "bits", *(["shingles"] if exact else [])]
-    tiled = _in_tiles(rows, key, percent).select(F.col(key).alias("key"), "tile.band", "tile.a", "tile.b", *columns)
-    return (tiled.repartition("key", "band", "a", "b").sortWithinPartitions("key", "band", "a", "b", "size", "digest")
-            .mapInArrow(compare, "left binary, right binary").distinct())
+    columns = ["node", "size", "bits", *(["shingles"] if exact else [])]
+    return (tiled.select("key", "tile.band", "tile.a", "tile.b", *columns)
+            .repartition("key", "band", "a", "b").sortWithinPartitions("key", "band", "a", "b", "size", "node")
+            .mapInArrow(compare, "left long, right long").distinct())
 
 
 def similar_groups(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text", width: int = 3) -> DataFrame:
@@ -183,7 +178,7 @@ def similar_groups(docs: DataFrame, percent: int = 90, id_column: str = "doc_id"
     text without words, or null, has none and links with nothing.  Ids may repeat: such
     rows are compared like any others."""
     spark = docs.sparkSession
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
     kind = source.schema["id"].dataType.simpleString()
     place, n_keys = scratch_path(spark, "shingle-sets"), keys_for(percent)
 
@@ -195,31 +190,44 @@ def similar_groups(docs: DataFrame, percent: int = 90, id_column: str = "doc_id"
                 digests.append(set_digest(s) if len(s) else None)
                 keys.append(set_keys(s, n_keys).view(np.int64) if len(s) else None)
                 bits.append(bitmap(s).tobytes() if len(s) else None)
-            yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())], names=["id", "size", "digest", "keys", "bits"])
+            yield pa.record_batch([batch.column("id"), batch.column("mark"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())], names=["id", "mark", "size", "digest", "keys", "bits"])
+
+    source.mapInArrow(describe, f"id {kind}, mark long, size long, digest binary, keys array<long>, bits binary").write.parquet(f"{place}/rows")
+    rows = spark.read.parquet(f"{place}/rows")
+
+    # Equal sets are one node from here on.
+    (rows.filter("digest is not null").groupBy("digest")
+     .agg(F.min("id").alias("first_id"), F.min("mark").alias("mark"), F.min("size").alias("size"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
+     .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{place}/sets"))
+    sets = spark.read.parquet(f"{place}/sets")
+    links = _linked_sets(source, sets, percent, width) if percent < 100 else None
+    joined = sets.select("digest", "node", "first_id")
+    joined = joined.join(links, "node", "left").withColumn("component", F.coalesce("component", "node")) if links else joined.withColumn("component", F.col("node"))
+    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = joined.join(least, "component").select("digest", "component_id")
+    return rows.select("id", "size", "digest").join(named, "digest", "left").select(
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
-    source.mapInArrow(describe, f"id {kind}, size long, digest binary, keys array<long>, bits binary").write.parquet(place)
-    described = spark.read.parquet(place)
 
-    classes = described.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first_id"), F.min("size").alias("size"))
-    sets = described.filter("digest is not null").select("digest", "size", "keys", "bits")
-    keyed = sets.select("digest", "size", F.explode("keys").alias("set_key")).distinct()
-    shared = keyed.groupBy("set_key").agg(F.count("*").alias("n")).filter("n > 1").select("set_key")
-    met = keyed.join(shared, "set_key")
-    bits = sets.join(met.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("bits").alias("bits"))
-    coarse = link_components(_links(met.join(bits, "digest"), "set_key", percent, exact=False)).withColumnsRenamed({"node": "digest", "component": "cluster"})
+def _linked_sets(source: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
+    """``node, component`` of the sets that link."""
+    keyed = sets.select("node", "size", F.explode("keys").alias("set_key"))
+    # Keys with one set are dropped; those that the same sets share count once.
+    shared = keyed.groupBy("set_key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("key")).filter("members > 1")
+    met = keyed.join(shared, "set_key").drop("set_key").distinct()
+    tiled = _in_tiles(met, percent).join(sets.select("node", "bits"), "node")
+    coarse = cut_lineage(link_components(_links(tiled, percent, exact=False)).withColumnsRenamed({"component": "key"})
+                         .join(sets.select("node", "digest", "mark"), "node"))
+    wanted = source.sparkSession.sparkContext.broadcast(chosen_marks(coarse, "mark"))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        chosen = (b.filter(pa.array(passes(wanted.value, b.column("mark").to_numpy()))) for b in batches)
+        for batch in slices(chosen, "text"):
             found = list(shingle_sets(batch.column("text"), width))
-            yield pa.record_batch([pa.array([set_digest(s) for s in found], pa.binary()), pa.array([len(s) for s in found], pa.int64()), pa.array([bitmap(s).tobytes() for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], names=["digest", "size", "bits", "shingles"])
+            yield pa.record_batch([batch.column("mark"), pa.array([set_digest(s) for s in found], pa.binary()), pa.array([len(s) for s in found], pa.int64()), pa.array([bitmap(s).tobytes() for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], names=["mark", "digest", "size", "bits", "shingles"])
 
-    wanted = coarse.join(classes, "digest").select(F.col("first_id").alias("id")).distinct()
-    again = source.join(wanted, "id", "left_semi").select("text").mapInArrow(read_sets, "digest binary, size long, bits binary, shingles binary")
-    clustered = cut_lineage(again.join(coarse, "digest").dropDuplicates(["digest"]))
-    links = link_components(_links(clustered, "cluster", percent, exact=True)).withColumnsRenamed({"node": "digest"})
-
-    joined = classes.join(links, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(least, "component").select("digest", "component_id")
-    return described.join(named, "digest", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    again = source.select("text", "mark").mapInArrow(read_sets, "mark long, digest binary, size long, bits binary, shingles binary")
+    # One row of each set: rows that repeat an id and its text share the mark.
+    clustered = again.join(coarse, ["digest", "mark"]).dropDuplicates(["node"]).drop("digest", "mark")
+    counts = coarse.groupBy("key").agg(F.count("*").alias("members"))
+    return link_components(_links(_in_tiles(clustered.join(counts, "key"), percent), percent, exact=True))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm.arrays import groups, slices
@@ -127,10 +127,14 @@ def _number(text: str | None) -> int | None:
     return None if text is None else int(text)
 
 
+def _tasks(spark: SparkSession) -> int:
+    """Tasks that rewrite or read archives; set by number, as the rows that name them are small but the archives are not."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _spread(files: DataFrame) -> DataFrame:
     """One archive per task, or few."""
-    spark = files.sparkSession
-    return files.select("file").repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return files.select("file").repartition(_tasks(files.sparkSession))
 
 
 def resolve_revisits(files: DataFrame, folder: str, target: str, least_bytes: int = 0) -> DataFrame:
@@ -170,7 +174,7 @@ def resolve_revisits(files: DataFrame, folder: str, target: str, least_bytes: in
         fields = [k.split() for k in kinds.split(", ")]
         return pa.record_batch([pa.array(c, pa.int64() if k == "long" else pa.string()) for c, (_, k) in zip(zip(*rows), fields)], names=[n for n, _ in fields])
 
-    decided.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(rewrite, kinds).write.parquet(f"{target}/records")
+    decided.repartition(_tasks(spark), "file").sortWithinPartitions("file", "offset").mapInArrow(rewrite, kinds).write.parquet(f"{target}/records")
     return spark.read.schema(kinds).parquet(f"{target}/records")
 
 

@@ -162,11 +162,15 @@ def test_pairs_at_the_threshold_share_a_key(percent):
     assert (1 - (percent / 100) ** similar.ROWS_PER_KEY) ** similar.keys_for(percent) <= 1e-9
 
 
-def test_the_corpus_keeps_one_of_documents_four_fifths_alike(spark):
-    """The second text differs from the first in one word: 45 of 55 five-word shingles are shared, but 49 of 55 three-word ones."""
-    words = [f"w{i}" for i in range(54)]
-    docs = table(spark, [" ".join(words), " ".join([*words[:20], "other", *words[21:]]), sentence(random.Random(2), 50)])
-    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [0, 2]
+def test_only_equal_sets_link_at_a_hundred_percent(spark):
+    made = ["a b c d", "A b  c d", "a b c e", "a b c d a b c d", None, None]
+    assert sorted(map(tuple, similar.similar_groups(table(spark, made), 100).collect())) == find_groups(made, 100)
+
+
+def test_texts_without_an_id_are_linked(spark):
+    text = sentence(random.Random(3), 80)
+    docs = spark.createDataFrame([(None, text), (None, text + " end"), (3, text + " end end"), (4, "alone here")], "doc_id long, text string")
+    assert sorted((r.component_id for r in similar.similar_groups(docs).collect())) == [3, 3, 3, 4]
 
 
 def test_phrases_and_proximity(spark, texts):
