@@ -2,8 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of
 tables; it returns documents of the same columns, and the last one their packing.  The
-language stage looks at each row alone; the other stages that remove documents do so by id,
-so they always keep rows without an id.
+Stages that remove documents decide row by row, whether or not ids are null or repeat.
 """
 
 from __future__ import annotations
@@ -12,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm import language, personal, phrases, queries, similar
+from dimloom.llm.marks import without
 from dimloom.session import scratch_path
 from dimloom.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of stored documents with a column ``_row`` that tells each from all others.
+
+    It comes from the row's file and its place there, so it is the same on every reading."""
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts that are null or hold no letter go.
 
@@ -24,24 +31,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that repeat each other, the one with the least id; rows of one id stay or go together.
+    """Of documents that repeat each other, one of the least id.
 
     Documents repeat each other when their five-word shingles are at least 80% alike."""
-    repeats = similar.similar_groups(docs, 80, width=5).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    named = rows.select(F.struct("doc_id", "_row").alias("key"), "text")
+    repeats = similar.similar_groups(named, 80, id_column="key", width=5).filter(F.col("key") != F.col("component_id"))
+    return without(rows, repeats.select("key._row"), "_row").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = phrases.contamination(spark, docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = phrases.contamination(spark, rows, read_table(spark, sf_dir, "benchmark"), id_column="_row")
+    return without(rows, found.filter("contaminated").select("_row"), "_row").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    found = personal.personal_spans(docs, personal.fit(docs), keep=others).withColumnRenamed("redacted", "text")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return personal.redact_texts(docs, personal.fit(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
