@@ -8,6 +8,7 @@ data, such as the header line of a landed file.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,3 +56,20 @@ def bronze_name_col(raw: Column) -> Column:
     """``bronze_column_name`` as a Spark expression."""
     low = F.lower(raw)
     return F.regexp_replace(F.regexp_replace(low, "[^a-z0-9]+", "_"), "^_+|_+$", "")
+
+
+def table_name(folder: str) -> str:
+    """Table name of a landing folder: characters outside [a-zA-Z0-9_] become '_', runs of '_' one, lower-case."""
+    return re.sub("_+", "_", re.sub("[^a-zA-Z0-9_]", "_", folder)).lower()
+
+
+def table_names(folders: Sequence[str]) -> dict[str, str]:
+    """Each folder's table name; raises, naming both folders, when two would share one."""
+    names: dict[str, str] = {}
+    for folder in folders:
+        name = table_name(folder)
+        other = next((f for f, n in names.items() if n == name), None)
+        if other is not None and other != folder:
+            raise NameCollisionError(f"landing folders {other!r} and {folder!r} both give table {name!r}")
+        names[folder] = name
+    return names

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,9 @@ def landing_from_folder(spark: SparkSession, root: str, folders: Sequence[str] |
         .option("recursiveFileLookup", "true")
         .load(paths)
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _re_escape(root) + "/", "")
+    # Spark may write the scheme with other slashes than the caller.
+    place = re.sub("^[a-zA-Z0-9]+:/+", "/", root)
+    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(place) + "/", "")
     return raw.select(
         F.col("path"),
         F.split(rel, "/").getItem(0).alias("folder"),
@@ -76,12 +79,6 @@ def landing_from_folder(spark: SparkSession, root: str, folders: Sequence[str] |
     )
 
 
-def _re_escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def _direct_child(path: Column, folder: Column, file_name: Column) -> Column:
     """True when the file sits directly in its dimension folder."""
     marker = F.concat(F.lit("/"), folder, F.lit("/"))
