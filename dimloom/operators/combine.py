@@ -1,7 +1,7 @@
 """Unions by column name with type alignment.
 
-Before a union, numeric types widen to their common type and any other conflict
-is cast to string, so neither ANSI nor legacy coercion decides the outcome.
+Before a union, numeric types widen to their common type, exact ones to an exact one,
+and any other conflict is cast to string, so neither ANSI nor legacy coercion decides the outcome.
 """
 
 from __future__ import annotations
@@ -15,6 +15,15 @@ from pyspark.sql import types as T
 _NUMERIC_RANK = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
 
 
+# Decimal digits of each whole-number type.
+_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
+
+def _as_decimal(t: T.DataType) -> T.DecimalType | None:
+    """The decimal that holds every value of an exact numeric type."""
+    return t if isinstance(t, T.DecimalType) else T.DecimalType(_DIGITS[type(t)], 0) if type(t) in _DIGITS else None
+
+
 def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
     if a == b:
         return a
@@ -22,9 +31,13 @@ def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
         return b
     if isinstance(b, T.NullType):
         return a
-    if isinstance(a, T.DecimalType) or isinstance(b, T.DecimalType):
-        if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
-            return T.DoubleType()
+    wide = [_as_decimal(t) for t in (a, b)]
+    if T.DecimalType in (type(a), type(b)) and all(wide):
+        scale = max(t.scale for t in wide)
+        precision = max(t.precision - t.scale for t in wide) + scale
+        return T.DecimalType(precision, scale) if precision <= 38 else T.StringType()
+    if T.DecimalType in (type(a), type(b)) and isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+        return T.DoubleType()
     ra = next((i for i, t in enumerate(_NUMERIC_RANK) if isinstance(a, t)), None)
     rb = next((i for i, t in enumerate(_NUMERIC_RANK) if isinstance(b, t)), None)
     if ra is not None and rb is not None:

@@ -33,27 +33,51 @@ def cast_date_dotted_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profit_centers_valid_on(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
-    """The interval of each profit center that is valid on ``as_of``."""
-    cols = list(S.Z_PRFCENT.columns)
-    b = _prfcent(spark, data_dir)
-    trimmed = b.select(
-        *[F.trim(F.col(c.lower())).alias(c) for c in cols], "_source_file",
-    ).withColumn("PROFIT_CENTER_CD", F.when(F.col("PROFIT_CENTER_CD") != "", F.col("PROFIT_CENTER_CD")))
-    t = trimmed.filter(F.col("PROFIT_CENTER_CD").isNotNull()).withColumns({
+def _validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed profit center rows that have a code, with ``_from`` and ``_to`` read from their texts."""
+    rows = _prfcent(spark, data_dir).select(*[F.trim(F.col(c.lower())).alias(c) for c in S.Z_PRFCENT.columns], "_source_file")
+    return rows.filter(is_present(F.col("PROFIT_CENTER_CD"))).withColumns({
         "_from": cast_date_dotted(F.col("VALID_FROM")),
         "_to": cast_date_dotted(F.col("VALID_TO")),
     })
+
+
+def profit_centers_valid_on(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
+    """The interval of each profit center that is valid on ``as_of``."""
     day = F.lit(as_of).cast("date")
-    valid = t.filter((F.col("_from") <= day) & (day <= F.col("_to")))
+    valid = _validity(spark, data_dir).filter((F.col("_from") <= day) & (day <= F.col("_to")))
     order = [F.col("_from").desc(), F.col("_source_file").asc_nulls_first()]
-    order += [F.col(c).asc_nulls_first() for c in cols if c != "PROFIT_CENTER_CD"]
+    order += [F.col(c).asc_nulls_first() for c in S.Z_PRFCENT.columns if c != "PROFIT_CENTER_CD"]
     w = Window.partitionBy("PROFIT_CENTER_CD").orderBy(*order)
     best = valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
     return best.select("PROFIT_CENTER_CD", "PROFIT_CENTER_NAME", "PARENT_PROFIT_CENTER",
                        F.col("_from").alias("VALID_FROM"), F.col("_to").alias("VALID_TO"))
 
 
+def profit_center_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every profit center: one row per stretch of days with the same attributes.
+
+    On each day the version is the one that ``profit_centers_valid_on`` picks.  Rows are
+    first reduced to the best one of each interval, however often it was delivered.  The
+    days on which an interval starts or ends cut a center's time into pieces; each piece
+    takes the best interval over it, and neighbouring pieces that agree become one stretch."""
+    attributes = [c for c in S.Z_PRFCENT.columns if c not in ("PROFIT_CENTER_CD", "VALID_FROM", "VALID_TO")]
+    rank = F.struct((-F.unix_date("_from")).alias("latest"), "_source_file", *[c for c in S.Z_PRFCENT.columns if c != "PROFIT_CENTER_CD"])
+    intervals = (_validity(spark, data_dir).filter(F.col("_from") <= F.col("_to")).withColumn("rank", rank)
+                 .groupBy("PROFIT_CENTER_CD", "_from", "_to").agg(F.min("rank").alias("rank")))
+    cuts = intervals.select("PROFIT_CENTER_CD", F.explode(F.array("_from", F.date_add("_to", 1))).alias("first")).distinct()
+    in_time = Window.partitionBy("PROFIT_CENTER_CD").orderBy("first")
+    pieces = cuts.withColumn("last", F.date_sub(F.lead("first").over(in_time), 1)).withColumnRenamed("PROFIT_CENTER_CD", "code")
+    over = (F.col("code") == F.col("PROFIT_CENTER_CD")) & (F.col("_from") <= F.col("first")) & (F.col("first") <= F.col("_to"))
+    best = (pieces.join(intervals, over).groupBy("PROFIT_CENTER_CD", "first", "last").agg(F.min("rank").alias("rank"))
+            .withColumn("version", F.struct(*[F.col(f"rank.{c}") for c in attributes])))
+    goes_on = F.lag("version").over(in_time).eqNullSafe(F.col("version")) & (F.date_add(F.lag("last").over(in_time), 1) == F.col("first"))
+    stretch = F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(in_time)
+    return (best.withColumn("goes_on", goes_on).withColumn("stretch", stretch)
+            .groupBy("PROFIT_CENTER_CD", "stretch").agg(F.min("first").alias("VALID_FROM"), F.max("last").alias("VALID_TO"), F.first("version").alias("version"))
+            .select("PROFIT_CENTER_CD", "VALID_FROM", "VALID_TO", "version.*"))
+
+
 def profit_center_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals that cannot be read, run backwards, or overlap another of the same center.
 

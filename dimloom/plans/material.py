@@ -72,12 +72,12 @@ def cast_generic_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Price formats, tested in this order; the first that fits names the class.
 PRICE_CLASSES = (
-    ("plain", r"^[0-9]{1,10}(\.[0-9]{1,2})?$"),
-    ("negative", r"^-[0-9]{1,10}(\.[0-9]{1,2})?$"),
-    ("overflow", r"^[0-9]{11,}(\.[0-9]+)?$"),
-    ("excess_scale", r"^[0-9]+\.[0-9]{3,}$"),
-    ("decimal_comma", r"^[0-9]+,[0-9]{1,2}$"),
-    ("thousands", r"^[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$"),
+    ("plain", r"^[0-9]{1,10}(\.[0-9]{1,2})?\z"),
+    ("negative", r"^-[0-9]{1,10}(\.[0-9]{1,2})?\z"),
+    ("overflow", r"^[0-9]{11,}(\.[0-9]+)?\z"),
+    ("excess_scale", r"^[0-9]+\.[0-9]{3,}\z"),
+    ("decimal_comma", r"^[0-9]+,[0-9]{1,2}\z"),
+    ("thousands", r"^[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"),
 )
 
 

@@ -241,7 +241,7 @@ def parse_folder(
     file.  Declared columns come first, in spec order, then any others.  All values
     stay text.  With ``strict``, files of the folder must carry the same set of
     header names.  A folder with no loadable file gives zero rows with the declared
-    columns as declared; a folder absent from the landing area is an error.
+    columns, under their bronze names; a folder absent from the landing area is an error.
 
     ``layouts`` may pass the folder's header layouts found beforehand (see
     ``header_layouts``), so that one pass over the landing area serves all folders."""
@@ -259,7 +259,7 @@ def parse_folder(
 
     declared = list(table.bronze_columns)
     if not layouts:
-        return empty_bronze(spark, table.columns)
+        return empty_bronze(spark, declared)
 
     width = 1
     found: list[str] = []

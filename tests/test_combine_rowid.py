@@ -32,3 +32,13 @@ def test_row_id_of_any_frame_is_unique_and_stable(spark):
     second = {(r.id, r._row_index) for r in ided.collect()}
     assert first == second
     assert len({i for _, i in first}) == 1000
+
+
+def test_decimals_stay_exact(spark):
+    a = spark.sql("SELECT CAST('12345678901234567.89' AS decimal(19,2)) AS v")
+    b = spark.sql("SELECT 7L AS v")
+    c = spark.sql("SELECT CAST('0.001' AS decimal(4,3)) AS v")
+    out = union_strict([a, b, c])
+    assert out.schema["v"].dataType.simpleString() == "decimal(22,3)"
+    assert sorted(str(r.v) for r in out.collect()) == ["0.001", "12345678901234567.890", "7.000"]
+    assert union_strict([a, spark.sql("SELECT 1.5D AS v")]).schema["v"].dataType.simpleString() == "double"

@@ -123,7 +123,7 @@ def test_header_collision_fails(spark):
 def test_empty_folder_gives_declared_columns_and_missing_folder_fails(spark, distch_landing):
     land = landing(spark, [(f"{ROOT}/z_salesorg/readme.txt", "no extract today\n")])
     empty = L.parse_folder(land, S.Z_SALESORG, S.RunContext.create(), ["z_salesorg"])
-    assert empty.columns == ["SALES_ORG_CD", "SALES_ORG_DESC"] + list(S.LINEAGE_COLUMNS)
+    assert empty.columns == ["sales_org_cd", "sales_org_desc"] + list(S.LINEAGE_COLUMNS)
     assert empty.count() == 0
     with pytest.raises(FileNotFoundError):
         L.parse_folder(distch_landing, S.Z_SALESORG, S.RunContext.create(), ["z_salesorg"])

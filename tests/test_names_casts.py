@@ -86,3 +86,10 @@ def test_cast_rules_replace_in_place_and_skip_absent(spark):
     out = C.apply_cast_rules(df, {"DATE": "date", "YEAR": "int", "MISSING": "int", "OTHER": "decimal(5,2)"})
     assert out.columns == ["DATE", "YEAR", "OTHER"]
     assert out.collect()[0] == (dt.date(2024, 1, 5), 7, None)
+
+
+def test_a_price_with_a_final_line_break_is_not_plain(spark, tmp_path):
+    from dimloom.plans.material import price_format_check
+
+    spark.createDataFrame([("12.50",), ("12.50\n",), (" 3 ",)], "net_price string").write.parquet(f"{tmp_path}/z_material.parquet")
+    assert {r.price_class: r.rows for r in price_format_check(spark, str(tmp_path)).collect()} == {"plain": 2, "other": 1}
