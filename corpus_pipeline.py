@@ -7,6 +7,9 @@ Stages that remove documents decide row by row, whether or not ids are null or r
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,21 @@ from dimloom.session import scratch_path
 from dimloom.sources.tables import read_table
 
 
+#: Rows that Spark hands to Python at a time; texts are long, and each task holds a few such batches.
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage with the session set to small batches, which stay set as the stage's result is read later."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The rows of stored documents with a column ``_row`` that tells each from all others.
 
@@ -23,6 +41,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts that are null or hold no letter go.
 
@@ -30,6 +49,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.keep_known(docs, language.fit(docs))
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that repeat each other, one of the least id.
 
@@ -40,6 +60,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return without(rows, repeats.select("key._row"), "_row").select(*docs.columns)
 
 
+@in_small_batches
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     rows = numbered(docs)
@@ -47,11 +68,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return without(rows, found.filter("contaminated").select("_row"), "_row").select(*docs.columns)
 
 
+@in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
     return personal.redact_texts(docs, personal.fit(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces in sequences of 2,048 tokens."""
     return queries.packed(docs)
