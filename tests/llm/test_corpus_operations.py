@@ -265,22 +265,33 @@ def test_roles_of_held_out_transcripts(spark):
     """Chat turns are made up for the test; a third of them have no marker."""
     rng, rows, truth = random.Random(9), [], []
     for i in range(120):
-        lines, states, roles = [], [], []
+        lines, states, turns = [], [], []
         for t in range(rng.randint(2, 8)):
             role = ("user", "assistant")[t % 2]
             marker = "" if rng.random() < 0.33 and t else ("User: ", "Assistant: ")[t % 2]
             said = [sentence(rng, rng.randint(3, 9)) for _ in range(rng.randint(1, 3))]
             lines.append(marker + "\n".join(said))
-            states += [f"B-{role}"] + [f"I-{role}"] * (len(said) - 1)
-            roles.append(role)
+            states += [f"{'M' if marker else 'B'}-{role}"] + [f"I-{role}"] * (len(said) - 1)
+            turns.append((role, "\n".join(said)))
         rows.append((i, "\n\n".join(lines), states))
-        truth.append(roles)
+        truth.append(turns)
     docs = spark.createDataFrame([*rows, (120, None, None), (121, " \n", [])], "id long, text string, states array<string>")
     got = {r.id: r for r in transcripts.parse_transcripts(docs, transcripts.fit(docs.filter("id < 60")), ["id"]).collect()}
-    assert sum(got[i].roles == truth[i] for i in range(60, 120)) >= 57
+    assert sum(list(zip(got[i].roles, got[i].texts)) == truth[i] for i in range(60, 120)) >= 57
     assert got[120].roles == got[121].roles == [] and got[120].rendered == ""
 
 
+@pytest.mark.parametrize("reply", ["A", "Answer: 42", "one\n\ntwo\n\n\n  three", "User\u2028 data: none", "[a] first\n[b] second"])
+def test_replies_come_back_unchanged(spark, reply):
+    """Chat turns made up for the test, with replies that look like markers or hold blank lines."""
+    chat = [("user", "bo ka ti?"), ("assistant", "ne fu.\n\nla mo."), ("user", "so?"), ("assistant", "ri.")]
+    states = ["M-user", "M-assistant", "I-assistant", "M-user", "M-assistant"]
+    written = lambda turns: "\n\n".join(f"{role.title()}: {text}" for role, text in turns)
+    model = transcripts.fit(spark.createDataFrame([(written(chat), states)] * 20, "text string, states array<string>"))
+    asked = [("user", "bo?"), ("assistant", reply), ("user", "so?"), ("assistant", reply)]
+    assert transcripts.turns(written(asked), model) == asked
+
+
 def test_empty_tables(spark):
     none = table(spark, ODD).filter("false")
     assert tokens.count_tokens(none, vocabulary()).count() == 0
