@@ -29,6 +29,9 @@ from dimloom.session import scratch_path
 #: Words of phrases that are sent to the tasks at once; 16 MB at most with their hashes.
 BLOCK_WORDS = 1_000_000
 _LOW = np.uint64(32)
+#: A run is a row of megabytes.  Parquet looks at its pages' size after each, not after a hundred, so that no
+#: page, nor the buffers that pack and unpack it, grows to many runs.
+_PAGES = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1, "parquet.block.size": 16 << 20}
 _INDEX = "run long, ids binary, words binary, terms binary, starts binary, positions binary"
 
 
@@ -51,7 +54,7 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     # Small row groups let the tasks that search share a file, with a few runs in memory each.
-    rows.mapInArrow(index, _INDEX).write.mode("errorifexists").option("parquet.block.size", 16 << 20).parquet(path)
+    rows.mapInArrow(index, _INDEX).write.mode("errorifexists").options(**_PAGES).parquet(path)
     return docs.sparkSession.read.schema(_INDEX).parquet(path)
 
 
