@@ -54,14 +54,21 @@ def _header_width(files: DataFrame) -> int:
     return width
 
 
+#: Closes each header line before it is parsed, which tells an empty last name from a missing one.
+_LINE_END = "\u0001"
+
+
 def file_headers(landing: DataFrame, folders: Sequence[str] = S.CONFIGURED_FOLDERS) -> DataFrame:
-    """One row per loadable file: folder, path and its raw header names (nulls dropped)."""
+    """One row per loadable file: folder, path and its raw header names, empty ones as ''."""
     files = L.with_delimiter(L.loadable_files(landing, folders))
-    width = _header_width(files)
+    width = _header_width(files) + 1
     head = F.regexp_replace(F.substring_index(L.strip_bom(F.col("content")), "\n", 1), "\r$", "")
-    parsed = files.select("folder", "path", L.parse_fields(head, F.col("delimiter"), width).alias("_h"))
-    names = F.filter(L.struct_to_array("_h", width), lambda x: x.isNotNull())
-    return parsed.select("folder", "path", names.alias("header"))
+    closed = F.concat(head, F.col("delimiter"), F.lit(_LINE_END))
+    parsed = files.select("folder", "path", L.parse_fields(closed, F.col("delimiter"), width).alias("_h"))
+    fields = parsed.select("folder", "path", L.struct_to_array("_h", width).alias("_f"))
+    end = F.array_position("_f", F.lit(_LINE_END)).cast("int")
+    names = F.when(end > 0, F.slice("_f", 1, F.greatest(end - 1, F.lit(0)))).otherwise(F.filter("_f", lambda x: x.isNotNull()))
+    return fields.select("folder", "path", F.transform(names, lambda x: F.coalesce(x, F.lit(""))).alias("header"))
 
 
 def header_standardize(spark: SparkSession, data_dir: str, folders: Sequence[str] = S.CONFIGURED_FOLDERS) -> DataFrame:

@@ -332,8 +332,8 @@ def materials_per_hierarchy_node(spark: SparkSession, data_dir: str) -> DataFram
         )).alias("n")
     ).select("n.level", "n.node_code")
     per_node = nodes.groupBy("level", "node_code").agg(F.count(F.lit(1)).alias("materials"))
-    total = m.groupBy(F.lit(0).alias("level"), F.lit(None).cast("string").alias("node_code")).agg(
-        F.count(F.lit(1)).alias("materials"))
+    total = m.agg(F.count(F.lit(1)).alias("materials")).select(
+        F.lit(0).alias("level"), F.lit(None).cast("string").alias("node_code"), "materials")
     return per_node.unionByName(total)
 
 
