@@ -199,90 +199,3 @@ def empty_source(spark: SparkSession, data_dir: str, table: S.TableSpec = S.Z_SA
     run = S.RunContext.create()
     landing = read_landing(spark, data_dir)
     return write_bronze(L.parse_folder(landing, table, run, folders=[table.folder]), table)
-
-
-# ---------------------------------------------------------------------------
-# Type inference
-# ---------------------------------------------------------------------------
-
-# Value classes of CSV schema inference, widened per column: integers widen to
-# bigint and then double, dates widen to timestamps, and any other mix is text.
-_INT_MIN, _INT_MAX = -(1 << 31), (1 << 31) - 1
-
-
-def inferred_value_type(v):
-    """The type CSV inference gives one non-null text value."""
-    as_long = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("long"))
-    numeric = v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$") | v.isin(
-        "NaN", "Infinity", "-Infinity", "+Infinity")
-    return (
-        F.when(as_long.between(_INT_MIN, _INT_MAX), F.lit("int"))
-        .when(as_long.isNotNull(), F.lit("bigint"))
-        .when(numeric, F.lit("double"))
-        .when(v.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & F.try_to_date(v, "yyyy-M-d").isNotNull(), F.lit("date"))
-        .when(v.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]") & F.try_to_timestamp(v).isNotNull(),
-              F.lit("timestamp"))
-        .when(F.lower(v).isin("true", "false"), F.lit("boolean"))
-        .otherwise(F.lit("string"))
-    )
-
-
-def csv_type_inference(spark: SparkSession, data_dir: str, folders: Sequence[str] = S.CONFIGURED_FOLDERS) -> DataFrame:
-    """Per loadable file and column: the type per-file CSV inference would choose, and the
-    codes whose leading zeros that type would drop (``000123`` read as 123).
-
-    Values are parsed exactly as the bronze load parses them, unpivoted to
-    (file, column, value) and classified with built-in expressions; the widening is
-    an aggregation per file and column."""
-    landing = read_landing(spark, data_dir)
-    run = S.RunContext.create()
-    frames = []
-    for t in S.DEFAULT_SPECS:
-        if t.folder not in folders:
-            continue
-        b = L.parse_folder(landing, t, run, folders, strict=False)
-        cols = [c for c in b.columns if not c.startswith("_")]
-        if not cols:
-            continue
-        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
-                                    for c in cols]))
-        frames.append(b.select(F.col("_source_folder").alias("folder"), F.col("_source_file").alias("path"),
-                               pairs.alias("p")).select("folder", "path", "p.column_name", "p.value"))
-    if not frames:
-        return spark.createDataFrame([], "folder string, path string, column_name string, inferred_type string, "
-                                         "non_null_values bigint, leading_zero_values bigint, example string")
-    values = frames[0]
-    for f in frames[1:]:
-        values = values.unionByName(f)
-    values = values.filter(F.col("value").isNotNull()).withColumn("vt", inferred_value_type(F.col("value")))
-    zero = F.col("value").rlike(r"^[+-]?0[0-9]")
-    per = values.groupBy("folder", "path", "column_name").agg(
-        F.count(F.lit(1)).alias("non_null_values"),
-        F.max(F.when(F.col("vt") == "bigint", 2).when(F.col("vt") == "int", 1)).alias("_int_rank"),
-        F.max((F.col("vt") == "double").cast("int")).alias("_double"),
-        F.max(F.when(F.col("vt") == "timestamp", 2).when(F.col("vt") == "date", 1)).alias("_time_rank"),
-        F.max((F.col("vt") == "boolean").cast("int")).alias("_bool"),
-        F.max((F.col("vt") == "string").cast("int")).alias("_string"),
-        F.count(F.when(zero, 1)).alias("_zero_values"),
-        F.min(F.when(zero, F.col("value"))).alias("_zero_example"),
-    )
-    numeric = F.col("_int_rank").isNotNull() | (F.col("_double") == 1)
-    temporal = F.col("_time_rank").isNotNull()
-    boolean = F.col("_bool") == 1
-    families = numeric.cast("int") + temporal.cast("int") + boolean.cast("int")
-    inferred = (
-        F.when((F.col("_string") == 1) | (families != 1), F.lit("string"))
-        .when(F.col("_double") == 1, F.lit("double"))
-        .when(F.col("_int_rank") == 2, F.lit("bigint"))
-        .when(F.col("_int_rank") == 1, F.lit("int"))
-        .when(F.col("_time_rank") == 2, F.lit("timestamp"))
-        .when(F.col("_time_rank") == 1, F.lit("date"))
-        .otherwise(F.lit("boolean"))
-    )
-    out = per.withColumn("inferred_type", inferred)
-    drops = F.col("inferred_type").isin("int", "bigint", "double")
-    return out.select(
-        "folder", "path", "column_name", "inferred_type", "non_null_values",
-        F.when(drops, F.col("_zero_values")).otherwise(F.lit(0)).cast("long").alias("leading_zero_values"),
-        F.when(drops, F.col("_zero_example")).alias("example"),
-    )
