@@ -1,7 +1,11 @@
 """Approximate queries stay within their stated error; learned checks reach their quality bar."""
 
+import itertools
 import math
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimloom.plans import learning as LR
@@ -78,3 +82,20 @@ def test_type_proposals_and_near_duplicates(spark, sf001):
     assert row.n > 0 and row.acc > 1 / 7
     pairs = LR.material_near_duplicates(spark, sf001).collect()
     assert all(p.material_id_a < p.material_id_b and p.similarity >= 0.9 - 1e-9 for p in pairs)
+    assert pairs and len({(p.material_id_a, p.material_id_b) for p in pairs}) == len(pairs)
+
+
+def test_similar_descriptions_equal_all_pairs(spark):
+    rng = random.Random(3)
+    texts = [[f"t{rng.randrange(300)}" for _ in range(20)] for _ in range(60)]
+    texts += [[*t[:19], "new"] for t in texts[:30]] + [[], ["t1"]]
+    rows = [(f"{i:03}", "AB"[i % 2], t) for i, t in enumerate(texts)]
+    n = Counter(t for _, _, tokens in rows for t in set(tokens))
+    weight = {t: (math.log((len(rows)) / (k + 1)) + 1) ** 2 for t, k in n.items()}  # one row has no tokens
+    size = lambda tokens: sum(weight[t] for t in tokens)
+    want = {}
+    for (a, ka, ta), (b, kb, tb) in itertools.combinations(rows, 2):
+        if ka == kb and ta and tb and (near := size(set(ta) & set(tb)) / math.sqrt(size(set(ta)) * size(set(tb)))) >= 0.85:
+            want[a, b] = near
+    got = {(r.a, r.b): r.similarity for r in LR.similar_descriptions(spark.createDataFrame(rows, "id string, kind string, tokens array<string>"), 0.85).collect()}
+    assert len(want) > 20 and got == pytest.approx(want)
