@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimloom import spec as S
 from dimloom.functions.casts import cast_date_iso, cast_int
+from dimloom.functions.names import bronze_column_name
 from dimloom.operators import quality as Q
 from dimloom.operators.combine import union_lenient, union_strict
 from dimloom.plans import landing as PL
@@ -51,20 +52,26 @@ def lineage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_strict_material(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The material files parsed one header layout at a time and combined by column name.
+    """The material files parsed one set of header names at a time and combined by column name.
 
     The union requires every input to carry the same column set, as a bronze table
-    built from files with reordered columns must."""
+    built from files with reordered columns must.  Files whose headers only differ in order
+    or delimiter are parsed together, so the landing area is read once, however many
+    header lines there are."""
     landing = PL.read_landing(spark, data_dir)
     run = S.RunContext.create()
-    files = L.with_delimiter(L.loadable_files(landing.filter(F.col("folder") == "z_material")))
-    layouts = L.header_layouts(files)
+    files = L.with_delimiter(L.loadable_files(landing.filter(F.col("folder") == S.Z_MATERIAL.folder)))
+    by_names: dict[frozenset[str], list[tuple[str, str, str]]] = {}
+    for layout in L.header_layouts(files):
+        names = frozenset(map(bronze_column_name, L.parse_header_line(layout[2], layout[1])))
+        by_names.setdefault(names, []).append(layout)
     frames = []
-    for layout in layouts:
-        _, delim, line = layout
-        head = F.regexp_replace(F.substring_index(L.strip_bom(F.col("content")), "\n", 1), "\r$", "")
-        one = landing.filter((F.col("folder") == "z_material") & (head == line))
-        frames.append(L.parse_folder(one, S.Z_MATERIAL, run, S.CONFIGURED_FOLDERS, layouts=[layout]))
+    for layouts in by_names.values():
+        chosen = files
+        if len(by_names) > 1:
+            lines = spark.createDataFrame([x[1:] for x in layouts], "delimiter string, _line string")
+            chosen = files.withColumn("_line", L.header_line()).join(F.broadcast(lines), ["delimiter", "_line"], "left_semi")
+        frames.append(L.parse_folder(chosen, S.Z_MATERIAL, run, S.CONFIGURED_FOLDERS, layouts=layouts))
     if not frames:
         return L.empty_bronze(spark, S.Z_MATERIAL.bronze_columns)
     return union_strict(frames)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimloom import spec as S
 from dimloom.functions.names import NameCollisionError
 from dimloom.plans import silver as PS
+from dimloom.plans.steps import union_strict_material
 from dimloom.sources import landing as L
 from dimloom.sources.tables import with_row_id
 
@@ -159,3 +160,19 @@ def test_inch_marks_and_unclosed_quotes_stay_in_their_record(spark, tmp_path):
     assert spark.read.csv(str(tmp_path / "x.csv"), sep=";", header=True, escape='"').count() == 4
     assert [r for r in split('id;name\n1;"open\n2;b\n') if r] == ["id;name", '1;"open', "2;b"]
     assert [r for r in split('id;name\n1;"two\nlines"\n2;b') if r] == ["id;name", '1;"two\nlines"', "2;b"]
+
+
+def test_material_union_reads_each_file_once(spark, tmp_path, capsys):
+    orders = ["Material ID,Material Type", "Material Type;Material ID", "Material ID|Material Type"]
+    files = [(f"{ROOT}/z_material/{i}.csv", f"{head}\n{i}{head[13] if i == 1 else head[11]}{i}\n") for i, head in enumerate(orders)]
+    # Two files with the same header line, whose records tell the delimiter.
+    files += [(f"{ROOT}/z_material/{i}.csv", f"Material ID\n{i}{d}\n") for i, d in ((3, ","), (4, ";"))]
+    landing(spark, files[:3]).write.parquet(f"{tmp_path}/a/landing_files.parquet")
+    landing(spark, files).write.parquet(f"{tmp_path}/b/landing_files.parquet")
+    same_names = union_strict_material(spark, f"{tmp_path}/a")
+    assert sorted((r.material_id, r.material_type) for r in same_names.collect()) == [("0", "0"), ("1", "1"), ("2", "2")]
+    capsys.readouterr()
+    same_names.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    rows = union_strict_material(spark, f"{tmp_path}/b").select("material_id", "_delimiter_used").collect()
+    assert sorted(map(tuple, rows)) == [("0", ","), ("1", ";"), ("2", "|"), ("3", ","), ("4", ";")]
