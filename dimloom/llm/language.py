@@ -26,6 +26,8 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 _MARK = 32
 _WEIGHTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+#: Bytes of text scored at a time; each takes some hundred bytes meanwhile.
+SCORED_BYTES = 1 << 18
 #: A text's evidence counts as that of so many n-grams at most, so that scores of long texts stay comparable.
 EVIDENCE = 100
 
@@ -86,7 +88,7 @@ def fit(docs: DataFrame, max_docs_per_language: int = 5_000, id_column: str = "d
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCORED_BYTES):
             buckets, ends = ngram_buckets(batch.column("text"))
             labels = batch.column("lang").to_numpy(zero_copy_only=False)
             for lang in set(labels):
@@ -146,7 +148,7 @@ def keep_known(docs: DataFrame, model: LanguageModel, text_column: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, SCORED_BYTES):
             yield batch.filter(pa.array(is_known(shared.value, batch.column(text_column))))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -160,7 +162,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCORED_BYTES):
             names, scores = score_texts(shared.value, batch.column("text"))
             yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)], names=[id_column, "lang_pred", "score"])
 

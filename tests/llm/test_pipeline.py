@@ -65,3 +65,11 @@ def test_all_stages_in_a_row(spark, stored):
     place, _ = stored([(i, sentence(100 + i, 60)) for i in range(20)] + [(30, twin), (31, twin), (32, f"{item} more"), (33, "12 34"), (34, None)])
     spark.createDataFrame([("i", item)], "item_id string, text string").write.parquet(f"{place}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, place).collect()} == {*range(20), 30}
+
+
+def test_long_texts_are_read_in_small_batches(spark, stored):
+    rows = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.unset(rows)
+    folder, docs = stored([(1, sentence(1, 9))])
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 1
+    assert int(spark.conf.get(rows)) <= 1_000
