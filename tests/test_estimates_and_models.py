@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -99,3 +100,17 @@ def test_similar_descriptions_equal_all_pairs(spark):
             want[a, b] = near
     got = {(r.a, r.b): r.similarity for r in LR.similar_descriptions(spark.createDataFrame(rows, "id string, kind string, tokens array<string>"), 0.85).collect()}
     assert len(want) > 20 and got == pytest.approx(want)
+
+
+def test_trigrams_of_long_and_short_texts(spark):
+    texts = ["a", "ab", "abc", "a b\nc", "ø😀é ½", "xyz" * 20_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").repartition(1).select("t", LR.trigrams("t").alias("g")).collect()
+    assert {r.t: r.g for r in rows} == {t: [t[i:i + 3] for i in range(max(len(t) - 2, 1))] for t in texts}
+
+
+def test_long_similar_descriptions_are_compared_in_linear_time(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    rows = [(str(k), "x", [*words, f"only {k}"]) for k in range(12)]
+    began = time.monotonic()
+    found = LR.similar_descriptions(spark.createDataFrame(rows, "id string, kind string, tokens array<string>"), 0.9).collect()
+    assert len(found) == 66 and time.monotonic() - began < 60
