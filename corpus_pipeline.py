@@ -21,6 +21,8 @@ from dimloom.sources.tables import read_table
 
 #: Rows that Spark reads from Parquet, or hands to Python, at a time; texts are long, and each task holds a few such batches.
 BATCH_ROWS = 500
+#: Bytes that Spark hands to Python at a time, or one row: rows of an index, or of books, are megabytes each.
+BATCH_BYTES = 2 << 20
 
 
 def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
@@ -29,6 +31,7 @@ def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame])
     @functools.wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", BATCH_ROWS)
         return stage(spark, docs, sf_dir)
 

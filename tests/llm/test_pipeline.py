@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimloom.session import scratch_path
@@ -73,3 +75,16 @@ def test_long_texts_are_read_in_small_batches(spark, stored):
     folder, docs = stored([(1, sentence(1, 9))])
     assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 1
     assert int(spark.conf.get(rows)) <= 1_000
+
+
+def test_huge_rows_reach_python_a_few_at_a_time(spark, stored):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    folder, docs = stored([(1, sentence(1, 9))])
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 1
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    books = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    assert max(r.size for r in books.mapInArrow(sizes, "size long").collect()) < 5_000_000
