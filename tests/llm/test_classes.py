@@ -73,4 +73,31 @@ def test_history_is_the_last_head_word():
     assert offsets.tolist() == [0, 4, 5, 7]
     heads = np.union1d(found[[1]], [classes.END])
     at_b, end = classes.places(heads, found[[1]])[0], classes.places(heads, np.array([classes.END]))[0]
-    assert classes.heads_before(heads, found).tolist() == [end, end, at_b, at_b, end, end, at_b]
+    assert classes.heads_before(heads, found).tolist() == [end, -1, at_b, -1, end, end, at_b]
+
+
+def test_every_word_is_context_for_the_next(spark, learned):
+    texts, model = learned
+    table = {r.word: r for r in spark.read.parquet(model.table).collect()}
+    joint, once, n = np.zeros((8, 8)), np.zeros(8), model.n_tokens
+    for text in texts:
+        found = classes.tokens(pa.array([text], pa.string()))[0].view(np.int64).tolist()
+        for before, word in zip([int(classes.END), *found], found):
+            joint[table[before].lead, table[word].cls] += 1
+            once[table[before].lead] += table[word].n == 1
+    sizes, after = joint.sum(axis=0), joint.sum(axis=1)
+    unseen = (once + classes.PRIOR * (once.sum() + 1) / (n + 2)) / (after + classes.PRIOR)
+    share = (sizes + classes.SMALL) / (sizes + classes.SMALL).sum()
+    follows = (1 - unseen)[:, None] * (joint + classes.PRIOR * share) / (after + classes.PRIOR)[:, None]
+    assert np.allclose(10**model.follows, follows) and np.allclose(10**model.unseen, unseen)
+
+    new = made_up(random.Random(4), 40) + ODD + ["unheard of la unheard unheard le", "bao unheard bao dio"]
+    got = classes.score(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string").repartition(3), model).collect()
+    assert len(got) == len(new)
+    for r in got:
+        score, before = 0, table[int(classes.END)].lead
+        for word in classes.tokens(pa.array([new[r.doc_id]], pa.string()))[0].view(np.int64).tolist():
+            w = table.get(word)
+            score += math.log10(follows[before, w.cls] * w.n / sizes[w.cls]) if w else math.log10(unseen[before])
+            before = w.lead if w else model.unseen_lead
+        assert math.isclose(r.score, score, rel_tol=1e-9)
