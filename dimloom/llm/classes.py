@@ -69,10 +69,33 @@ def places(table: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Each word's place in an ascending table, or -1."""
     if not len(table):
         return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(table, words), len(table) - 1)
+    if len(words) < 1_000:
+        at = np.minimum(np.searchsorted(table, words), len(table) - 1)
+        return np.where(table[at] == words, at, -1)
+    starts, shift, steps = _first_places(table)
+    at = starts[words >> shift]
+    for _ in range(steps):
+        at += table[at] < words
+        np.minimum(at, len(table) - 1, out=at)
     return np.where(table[at] == words, at, -1)
 
 
+_indexed: tuple[np.ndarray, tuple[np.ndarray, np.uint64, int]] | None = None
+
+
+def _first_places(table: np.ndarray) -> tuple[np.ndarray, np.uint64, int]:
+    """Where to start looking for a word, by its first bits, and how far it can be from there.
+
+    Hashes are spread evenly, so that is a few steps.  The index of the last table is kept."""
+    global _indexed
+    if _indexed is None or _indexed[0] is not table:
+        bits = len(table).bit_length() + 2
+        starts = np.searchsorted(table, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        steps = int(np.diff(np.append(starts, len(table))).max())
+        _indexed = table, (np.minimum(starts, len(table) - 1), np.uint64(64 - bits), steps)
+    return _indexed[1]
+
+
 def heads_before(heads: np.ndarray, words: np.ndarray) -> np.ndarray:
     """For each token, the place of the word right before it, or -1 if that is no head word; texts start after an ``END``."""
     return np.append(places(heads, np.array([END])), places(heads, words)[:-1])[: len(words)]
@@ -85,9 +108,9 @@ def _entries(heads: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     own word, near the head word before it.  Where that is no head word, it is stored under the
     word before, near its own word, whose place is then written as -1, -2 and so on.  So no word,
     however frequent, has more entries than there are head words, or than it occurs."""
-    place = places(heads, words)
-    own, hashes = np.where(place >= 0, place, words.view(np.int64)), words.view(np.int64)
-    before = heads_before(heads, words)
+    before, hashes = heads_before(heads, words), words.view(np.int64)
+    place = np.append(before[1:], places(heads, words[-1:]))
+    own = np.where(place >= 0, place, hashes)
     return np.where(before >= 0, own, np.append(hashes[:1], hashes[:-1])), np.where(before >= 0, before, np.where(place >= 0, -1 - place, hashes))
 
 
@@ -98,8 +121,8 @@ def _summed(words: np.ndarray, near: np.ndarray, n: np.ndarray) -> tuple[np.ndar
     return words[order[first]], near[order[first]], np.add.reduceat(n[order], first) if len(key) else n
 
 
-def _tally(docs: DataFrame, heads: np.ndarray | None) -> DataFrame:
-    """``word, near, n`` of all texts, summed within tasks; without heads, ``near`` is 0."""
+def _tally(docs: DataFrame, of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], out: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """The entries that ``of`` makes of the words of all texts, summed within tasks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -110,38 +133,65 @@ def _tally(docs: DataFrame, heads: np.ndarray | None) -> DataFrame:
             if both and len(both[0]) < least:
                 held.append(both)
             elif both:
-                yield pa.record_batch([pa.array(x) for x in both], names=["word", "near", "n"])
+                yield out(*both)
 
         for batch in slices(batches, "text"):
             words, _ = tokens(batch.column("text"))
-            word, near = (words.view(np.int64), np.zeros(len(words), np.int64)) if heads is None else _entries(heads, words)
-            held.append((word, near, np.ones(len(words), np.int64)))
+            held.append((*of(words), np.ones(len(words), np.int64)))
             if sum(len(x[0]) for x in held) > 2 * HELD:
                 yield from merge(HELD)
         yield from merge(0)
 
-    return docs.mapInArrow(count, "word long, near long, n long")
+    return docs.mapInArrow(count, schema)
+
+
+def _counts(texts: DataFrame) -> DataFrame:
+    """All words with their count."""
+    rows = _tally(texts, lambda words: (words.view(np.int64), np.zeros(len(words), np.int64)), lambda word, _, n: pa.record_batch([pa.array(word), pa.array(n)], names=["word", "n"]), "word long, n long")
+    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _pairs(texts: DataFrame, heads: np.ndarray, parts: int) -> DataFrame:
+    """All words with their entries: ``word, near, n``.
+
+    Entries travel packed, those of one of ``parts`` parts of the vocabulary at a time."""
+
+    def packed(word: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        part = (mix(word.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        found, first = np.unique(part[order], return_index=True)
+        entries = np.stack([word, near, n])[:, order]
+        # Bytes of equal weight stand together, as most of the high ones are zero.
+        each = [np.ascontiguousarray(entries[:, a:b]).view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(first, np.append(first[1:], len(word)))]
+        return pa.record_batch([pa.array(found), pa.array(each, pa.binary())], names=["part", "entries"])
+
+    rows = _tally(texts, lambda words: _entries(heads, words), packed, "part int, entries binary")
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(_by_word, "word long, near array<long>, n array<long>")
 
 
 def _by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``word, near, n``, sorted by word, packed to one row a word."""
-    left = None
+    """Packed entries, sorted by part, summed to one row a word."""
+    held: list[np.ndarray] = []
+    last, size, limit = None, 0, 2 * HELD
     for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if left:
-            columns = [np.append(a, b) for a, b in zip(left, columns)]
-        word = columns[0]
-        if not len(word):
-            continue
-        last = int(np.searchsorted(word, word[-1]))
-        left = [c[last:] for c in columns]
-        if last:
-            yield _packed(*(c[:last] for c in columns))
-    if left:
-        yield _packed(*left)
+        for part, entries in zip(batch.column("part").to_pylist(), batch.column("entries")):
+            if part != last and held:
+                yield _packed(*_summed(*np.concatenate(held, axis=1)))
+                held, size, limit = [], 0, 2 * HELD
+            last = part
+            held.append(np.frombuffer(entries.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(3, -1))
+            size += held[-1].shape[1]
+            if size > limit:
+                held = [np.stack(_summed(*np.concatenate(held, axis=1)))]
+                size = held[0].shape[1]
+                limit = 2 * max(size, HELD)
+    if held:
+        yield _packed(*_summed(*np.concatenate(held, axis=1)))
 
 
 def _packed(word: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(word)
+    word, near, n = word[order], near[order], n[order]
     first = np.flatnonzero(np.append(True, np.diff(word) != 0))
     ends = pa.array(np.append(first, len(word)), pa.int32())
     return pa.record_batch([pa.array(word[first]), pa.ListArray.from_arrays(ends, pa.array(near)), pa.ListArray.from_arrays(ends, pa.array(n))], names=["word", "near", "n"])
@@ -165,6 +215,11 @@ class _Words:
     def only(self, keep: np.ndarray) -> _Words:
         return _Words(self.word, self.row[keep], self.near[keep], self.n[keep])
 
+    def rows(self, keep: np.ndarray) -> _Words:
+        """Some of the words, with their entries."""
+        here = keep[self.row]
+        return _Words(self.word[keep], (np.cumsum(keep) - 1)[self.row[here]], self.near[here], self.n[here])
+
     def before(self, size: int) -> _Words:
         """Without the entries that tell what comes after a word."""
         return self.only((self.near >= 0) & (self.near < size))
@@ -230,7 +285,10 @@ def _related(contexts: DataFrame, heads: int, lead: np.ndarray, count: int, choo
         for batch in batches:
             words = _Words.of(batch).before(len(lead))
             mine = (words.word >= 0) & (words.word < heads)
-            own = np.where(mine, lead[np.where(mine, words.word, 0)], choose(words) if choose else -1)
+            own = np.full(len(mine), -1)
+            own[mine] = lead[words.word[mine]]
+            if choose:
+                own[~mine] = choose(words.rows(~mine))
             once = words.total() == 1
             known = words.only((lead[words.near] >= 0) & (own[words.row] >= 0))
             before = lead[known.near]
@@ -273,20 +331,19 @@ def fit(docs: DataFrame, text_column: str = "text", classes: int = 64, heads: in
 
     Words are runs of anything but ASCII white space, with A-Z lowered; the end of a text is
     a word too.  Tasks hold the classes of the ``heads`` most frequent words while fitting, and
-    the ``frequent`` most frequent words when scoring, 25 bytes each.  The other words count
+    the ``frequent`` most frequent words when scoring, 24 bytes each.  The other words count
     just as much, but their classes are sent from task to task.  Without any text the model
     knows no word."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "word-classes")
     texts = docs.select(F.col(text_column).alias("text"))
-    _tally(texts, None).groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    _counts(texts).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = _most_frequent(counts, heads)["word"].to_numpy().view(np.uint64)
     seeds = top[top != END][:classes]
     top = np.union1d(top, [END])
 
-    (_tally(texts, top).groupBy("word", "near").agg(F.sum("n").alias("n")).repartition("word").sortWithinPartitions("word")
-     .mapInArrow(_by_word, "word long, near array<long>, n array<long>").write.parquet(f"{folder}/pairs"))
+    _pairs(texts, top, 1 + (n_tokens >> 20)).write.parquet(f"{folder}/pairs")
     contexts = spark.read.parquet(f"{folder}/pairs")
 
     # The most frequent words start a class each; all others join them.
@@ -358,8 +415,7 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
             words, offsets = tokens(batch.column("text"))
             text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             place = places(m.frequent, words)
-            end = places(m.frequent, np.array([END]))
-            before = np.append(end, place[:-1])
+            before = np.append(places(m.frequent, np.array([END])), place[:-1])
             here, led = place >= 0, before >= 0
             cls = np.where(here, m.frequent_class[place], -1) if len(m.frequent) else place
             lead = np.where(led, m.frequent_lead[before], -1) if len(m.frequent) else np.where(np.append(True, words[:-1] == END), m.unseen_lead, -1)
